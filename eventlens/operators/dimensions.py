@@ -1,0 +1,21 @@
+"""Joining small dimension tables, broadcast only behind a size check.
+
+A dimension is broadcast when a count shows it is under ``max_rows``;
+otherwise it is left to Spark's sort-merge join, which holds at any size.
+The count of a stored table is read from file metadata, so the check is cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension counts as small enough to copy to every task.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``."""
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
