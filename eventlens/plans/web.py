@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import web
+from eventlens.operators import agents, web
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import save_durably
 from eventlens.sources.tables import read_table
@@ -74,6 +74,11 @@ def top_urls_host_folders(spark: SparkSession, data_dir: str) -> DataFrame:
             .parquet(path).select("host", "url", "hits", "rank"))
 
 
+def map_partition_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client family of every request, classified with one setup per partition."""
+    return agents.agent_families(access_lines(spark, data_dir))
+
+
 # DuckDB statements over the raw tables, used to test the jobs above.
 
 URL_HOSTS_SQL = """

@@ -15,21 +15,26 @@ ACCEPTED = "accepted"
 REJECTED = "rejected"
 
 
-def write_quarantined(df: DataFrame, valid: Column, typed: list[str], raw: list[str],
-                      path: str) -> None:
-    """Write valid rows' ``typed`` columns and invalid rows' ``raw`` columns.
+def with_status(df: DataFrame, valid: Column, typed: list[str], raw: list[str]) -> DataFrame:
+    """Valid rows' ``typed`` columns, invalid rows' ``raw`` columns and a status.
 
     ``typed`` and ``raw`` may share columns (such as the line id).  Columns of
     the other side are null, which Parquet stores almost for free.
     """
     status = F.when(valid, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     cols = list(dict.fromkeys(typed + raw))
-    out = df.select(
+    return df.select(
         *[(F.col(c) if c in typed and c in raw
            else F.when(valid, F.col(c)) if c in typed
            else F.when(~valid, F.col(c))).alias(c) for c in cols],
         status.alias("status"))
-    out.write.mode("errorifexists").partitionBy("status").parquet(path)
+
+
+def write_quarantined(df: DataFrame, valid: Column, typed: list[str], raw: list[str],
+                      path: str) -> None:
+    """Write accepted and rejected rows in one pass, partitioned by status."""
+    with_status(df, valid, typed, raw).write.mode("errorifexists").partitionBy(
+        "status").parquet(path)
 
 
 def read_accepted(spark: SparkSession, path: str, typed: list[str]) -> DataFrame:
