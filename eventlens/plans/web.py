@@ -79,6 +79,11 @@ def map_partition_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.agent_families(access_lines(spark, data_dir))
 
 
+def agent_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per client family."""
+    return agents.family_counts(map_partition_batches(spark, data_dir))
+
+
 # DuckDB statements over the raw tables, used to test the jobs above.
 
 URL_HOSTS_SQL = """
@@ -127,3 +132,16 @@ HOST_URL_LISTS_SQL = f"""
 SELECT host, list(struct_pack(url := url, hits := hits) ORDER BY rank) AS urls
 FROM ({TOP_URLS_PER_HOST_SQL}) GROUP BY host
 """
+
+AGENT_FAMILY_COUNTS_SQL = """
+WITH a AS (SELECT string_split(line, chr(9)) AS f FROM web_access),
+g AS (SELECT f[7] AS agent FROM a)
+SELECT CASE WHEN agent IS NULL OR agent = '-' THEN NULL
+            WHEN regexp_matches(agent, '^GameClient/') THEN 'game_client'
+            WHEN regexp_matches(agent, '^(curl|Wget|python-requests)/') THEN 'command_line'
+            WHEN regexp_matches(agent, '(?i)(bot|spider|crawl)') THEN 'crawler'
+            WHEN regexp_matches(agent, '^Mozilla/') THEN 'browser'
+            ELSE 'other' END AS family,
+       COUNT(*) AS requests
+FROM g GROUP BY 1
+"""

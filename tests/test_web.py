@@ -18,6 +18,7 @@ CASES = [
     (web_jobs.top_urls_overall, web_jobs.TOP_URLS_OVERALL_SQL),
     (web_jobs.host_traffic_summary, web_jobs.HOST_TRAFFIC_SUMMARY_SQL),
     (web_jobs.host_url_lists, web_jobs.HOST_URL_LISTS_SQL),
+    (web_jobs.agent_family_counts, web_jobs.AGENT_FAMILY_COUNTS_SQL),
 ]
 
 
@@ -63,3 +64,16 @@ def test_overall_order_and_positions(spark):
     got = [(r.position, r.url, r.hits) for r in
            web.top_urls_overall(web.url_hit_counts(_lines(spark, urls)), 3).orderBy("position").collect()]
     assert got == [(1, "http://g/z", 5), (2, "http://h/a", 3), (3, "http://h/b", 3)]
+
+
+def test_text_lines_and_delimited_fields(spark, tmp_path):
+    from eventlens.sources.text import read_delimited, read_lines
+
+    (tmp_path / "a.log").write_text("x\thttp://h/1\n\ny\thttp://h/2|z\n", encoding="utf-8")
+    (tmp_path / "b.log").write_text("w\t\n", encoding="utf-8")
+    lines = sorted((r.file, r.line) for r in read_lines(spark, str(tmp_path)).collect())
+    assert lines == [("a.log", ""), ("a.log", "x\thttp://h/1"), ("a.log", "y\thttp://h/2|z"),
+                     ("b.log", "w\t")]
+    fields = sorted((r.time, r.url) for r in read_delimited(
+        spark, str(tmp_path), "\t", {"time": 0, "url": 1}).collect())
+    assert fields == [("", None), ("w", ""), ("x", "http://h/1"), ("y", "http://h/2|z")]
