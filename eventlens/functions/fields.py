@@ -11,8 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Characters with a meaning in Java regular expressions.
+REGEX_META = ".$|()[]{}^?*+\\"
+
+
 def _quoted(sep: str) -> str:
-    # Java regex quoting turns the separator into a literal.
+    """The separator as a literal pattern.
+
+    One character, bare or escaped with one backslash, takes the JVM's fast
+    split path that needs no compiled pattern per row; longer separators are
+    quoted.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in REGEX_META else sep
     return "\\Q" + sep + "\\E"
 
 
@@ -31,3 +42,14 @@ def pick_fields(line: Column | str, sep: str, positions: dict[str, int]) -> list
     """Named columns for the fields at ``positions`` of a delimited line."""
     parts = split_fields(line, sep)
     return [field(parts, idx).alias(name) for name, idx in positions.items()]
+
+
+def parse_fields(line: Column | str, sep: str, build) -> Column:
+    """The struct ``build(parts)`` makes from the fields of ``line``, split once.
+
+    ``build`` receives the split array as a lambda variable and returns a
+    struct of derived columns (typed fields, a validity flag).  Binding the
+    array once means Spark splits each line a single time however many
+    fields are derived, instead of once per field reference.
+    """
+    return F.transform(F.array(split_fields(line, sep)), build)[0]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, split_fields
+from eventlens.functions.fields import field, parse_fields
 from eventlens.functions.times import offset_day, parse_game_time, report_day
 
 # Event codes with named meaning in the KPI reports.
@@ -26,17 +26,19 @@ EVENT_COLUMNS = ["line_id", "code", "event_time", "ip", "account"]
 REJECT_COLUMNS = ["line_id", "line"]
 
 
+def _typed(parts: Column) -> Column:
+    ts = parse_game_time(field(parts, 1))
+    return F.struct(field(parts, 0).alias("code"), ts.alias("event_time"),
+                    field(parts, 2).alias("ip"), field(parts, 3).alias("account"),
+                    ((F.size(parts) >= 4) & ts.isNotNull()).alias("_valid"))
+
+
 def parse_columns(lines: DataFrame, line: str = "line") -> tuple[DataFrame, Column]:
     """Typed columns of every line plus the validity predicate."""
-    parts = split_fields(line, "|")
-    ts = parse_game_time(field(parts, 1))
-    parsed = lines.select(
-        "line_id", F.col(line).alias("line"),
-        field(parts, 0).alias("code"), ts.alias("event_time"),
-        field(parts, 2).alias("ip"), field(parts, 3).alias("account"),
-        (F.size(parts) >= 4).alias("_enough"))
-    valid = F.col("_enough") & F.col("event_time").isNotNull()
-    return parsed, valid
+    parsed = lines.select("line_id", F.col(line).alias("line"),
+                          parse_fields(line, "|", _typed).alias("_r")).select(
+        "line_id", "line", "_r.*")
+    return parsed, F.col("_valid")
 
 
 def parse_game_log(lines: DataFrame) -> DataFrame:

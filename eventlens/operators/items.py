@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, split_fields
+from eventlens.functions.fields import field, parse_fields
 from eventlens.functions.integers import strict_bigint, strict_int
 from eventlens.functions.times import epoch_millis, parse_iso_time
 
@@ -30,21 +30,26 @@ REJECT_COLUMNS = ["topic", "partition", "offset", "value"]
 FIELD_COUNT = 13
 
 
+def _typed(parts: Column) -> Column:
+    quantity = strict_int(field(parts, 9))
+    gold = strict_bigint(field(parts, 10))
+    ts = parse_iso_time(field(parts, 12))
+    valid = ((F.size(parts) == FIELD_COUNT) & ts.isNotNull() & quantity.isNotNull()
+             & gold.isNotNull())
+    return F.struct(field(parts, 7).alias("account"), field(parts, 3).alias("code"),
+                    field(parts, 8).alias("item"), quantity.alias("quantity"),
+                    gold.alias("gold"), ts.alias("event_time"), valid.alias("_valid"))
+
+
 def parse_columns(records: DataFrame) -> tuple[DataFrame, Column]:
     """Typed columns of every record plus the validity predicate."""
-    parts = split_fields(F.col("value").cast("string"), "\t")
+    value = F.col("value").cast("string")
     parsed = records.select(
-        "topic", "partition", "offset", F.col("value").cast("string").alias("value"),
-        field(parts, 7).alias("account"), field(parts, 3).alias("code"),
-        field(parts, 8).alias("item"),
-        strict_int(field(parts, 9)).alias("quantity"),
-        strict_bigint(field(parts, 10)).alias("gold"),
-        parse_iso_time(field(parts, 12)).alias("event_time"),
-        F.col("timestamp").alias("append_time"),
-        (F.size(parts) == FIELD_COUNT).alias("_shape_ok"))
-    valid = (F.col("_shape_ok") & F.col("event_time").isNotNull()
-             & F.col("quantity").isNotNull() & F.col("gold").isNotNull())
-    return parsed, valid
+        "topic", "partition", "offset", value.alias("value"),
+        parse_fields(value, "\t", _typed).alias("_r"),
+        F.col("timestamp").alias("append_time")).select(
+        "topic", "partition", "offset", "value", "_r.*", "append_time")
+    return parsed, F.col("_valid")
 
 
 def valid_records(records: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, split_fields
+from eventlens.functions.fields import field, parse_fields
 from eventlens.functions.times import packed_digits, parse_compact_time
 from eventlens.operators.ranking import top_k_per_group
 
@@ -26,18 +26,20 @@ STATION_COLUMNS = ["line_id", "phone", "event_time", "station_id", "flag"]
 REJECT_COLUMNS = ["line_id", "line"]
 
 
+def _typed(parts: Column) -> Column:
+    time_text = field(parts, 1)
+    ts = parse_compact_time(time_text)
+    return F.struct(field(parts, 0).alias("phone"), ts.alias("event_time"),
+                    time_text.alias("time_text"), field(parts, 2).alias("station_id"),
+                    field(parts, 3).alias("flag"),
+                    ((F.size(parts) == 4) & ts.isNotNull()).alias("_valid"))
+
+
 def parse_columns(lines: DataFrame) -> tuple[DataFrame, Column]:
     """Typed columns of every line plus the validity predicate."""
-    parts = split_fields("line", ",")
-    time_text = field(parts, 1)
-    parsed = lines.select(
-        "line_id", "line", field(parts, 0).alias("phone"),
-        parse_compact_time(time_text).alias("event_time"),
-        time_text.alias("time_text"),
-        field(parts, 2).alias("station_id"), field(parts, 3).alias("flag"),
-        (F.size(parts) == 4).alias("_four"))
-    valid = F.col("_four") & F.col("event_time").isNotNull()
-    return parsed, valid
+    parsed = lines.select("line_id", "line", parse_fields("line", ",", _typed).alias("_r")).select(
+        "line_id", "line", "_r.*")
+    return parsed, F.col("_valid")
 
 
 def parse_station_log(lines: DataFrame, keep_time_text: bool = False) -> DataFrame:

@@ -14,33 +14,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, split_fields
-from eventlens.functions.times import parse_compact_time, report_day
+from eventlens.functions.fields import field, parse_fields
 from eventlens.functions.urls import url_host
 from eventlens.operators.ranking import top_k_per_group, top_n
 
+
 def hit_order() -> list:
     """Most hits first; equal hits by URL in binary string order."""
     return [F.col("hits").desc(), F.col("url").asc()]
 
-def access_fields(lines: DataFrame) -> DataFrame:
-    """line_id, the split fields and their count for every access-log line."""
-    parts = split_fields("line", "\t")
-    return lines.select("line_id", parts.alias("_f"), F.size(parts).alias("_nf"))
 
 def urls(lines: DataFrame) -> DataFrame:
     """line_id and url of lines with at least two fields."""
-    f = access_fields(lines)
-    return f.where(F.col("_nf") >= 2).select("line_id", field(F.col("_f"), 1).alias("url"))
+    parsed = lines.select("line_id", parse_fields("line", "\t", lambda p: F.struct(
+        field(p, 1).alias("url"), (F.size(p) >= 2).alias("_valid"))).alias("_r"))
+    return parsed.where(F.col("_r._valid")).select("line_id", F.col("_r.url").alias("url"))
+
 
 def url_hosts(lines: DataFrame) -> DataFrame:
     """line_id, url and host (null without ``://``) of every line with a url."""
     return urls(lines).withColumn("host", url_host("url"))
 
+
 def url_hit_counts(lines: DataFrame) -> DataFrame:
     """(url, hits): lines per exact URL text, the empty URL included."""
     return urls(lines).groupBy("url").agg(F.count("*").alias("hits"))
 
+
 def host_hits(hits: DataFrame, hosts: Sequence[str] | None = None) -> DataFrame:
     """Per-URL hits with their host; URLs without a host are left out."""
     out = hits.withColumn("host", url_host("url")).where(F.col("host").isNotNull())
@@ -48,16 +48,19 @@ def host_hits(hits: DataFrame, hosts: Sequence[str] | None = None) -> DataFrame:
         out = out.where(F.col("host").isin(list(hosts)))
     return out
 
+
 def top_urls_per_host(hits: DataFrame, k: int = 3,
                       hosts: Sequence[str] | None = None) -> DataFrame:
     """(host, url, hits, rank) for the k most visited URLs of each host."""
     ranked = top_k_per_group(host_hits(hits, hosts), ["host"], hit_order(), k)
     return ranked.select("host", "url", "hits", "rank")
 
+
 def top_urls_overall(hits: DataFrame, n: int = 3) -> DataFrame:
     """(position, url, hits) for the n most visited URLs."""
     return top_n(hits, hit_order(), n).select("position", "url", "hits")
 
+
 def host_url_lists(hits: DataFrame, k: int = 3) -> DataFrame:
     """(host, urls): each host's top k (url, hits) pairs in rank order.
 
@@ -69,6 +72,7 @@ def host_url_lists(hits: DataFrame, k: int = 3) -> DataFrame:
             .select("host", F.transform("_l", lambda e: F.struct(
                 e["url"].alias("url"), e["hits"].alias("hits"))).alias("urls")))
 
+
 def host_traffic_summary(hits: DataFrame) -> DataFrame:
     """(host, urls, hits): distinct URLs and total requests per host.
 
@@ -77,9 +81,3 @@ def host_traffic_summary(hits: DataFrame) -> DataFrame:
     """
     return (host_hits(hits).groupBy("host")
             .agg(F.count("*").alias("urls"), F.sum("hits").alias("hits")))
-
-def access_days(lines: DataFrame) -> DataFrame:
-    """line_id and UTC day of each line whose time field is a real time."""
-    f = access_fields(lines)
-    ts = parse_compact_time(field(F.col("_f"), 0))
-    return f.select("line_id", report_day(ts).alias("day")).where(F.col("day").isNotNull())

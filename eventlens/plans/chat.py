@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.operators import chat
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import save_durably, write_text_lines
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_log, read_table
 
 GRID_FIRST_DAY = dt.date(2016, 3, 1)
 GRID_LAST_DAY = dt.date(2016, 3, 30)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "chat_stream")
+    return read_log(spark, data_dir, "chat_stream")
 
 
 def chat_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from eventlens.operators import gamelog, kpi
 from eventlens.operators.dimensions import bounded_broadcast
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import read_accepted, read_rejected, save_durably, write_quarantined
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_log, read_table
 
 # Parameters of the standard reports.
 REPORT_START = dt.date(2016, 3, 1)
@@ -26,7 +26,7 @@ EVENT_COLUMNS = ["line_id", "code", "event_time", "account"]
 
 def game_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid game log lines as typed events."""
-    return gamelog.parse_game_log(read_table(spark, data_dir, "game_log"))
+    return gamelog.parse_game_log(read_log(spark, data_dir, "game_log"))
 
 
 def parse_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def parse_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     typed events back.  The rejects sit beside them (see ``game_log_rejects``).
     """
     path = new_work_dir(spark, "game_log_parse")
-    parsed, valid = gamelog.parse_columns(read_table(spark, data_dir, "game_log"))
+    parsed, valid = gamelog.parse_columns(read_log(spark, data_dir, "game_log"))
     write_quarantined(parsed, valid, gamelog.EVENT_COLUMNS, gamelog.REJECT_COLUMNS, path)
     return read_accepted(spark, path, gamelog.EVENT_COLUMNS)
 

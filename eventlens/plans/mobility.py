@@ -9,14 +9,14 @@ from eventlens.operators.dimensions import bounded_broadcast
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import (read_accepted, save_durably, write_quarantined,
                                    write_text_lines)
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_log, read_table
 
 TOP_K = 2
 
 
 def station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every collected log file (the table keeps the file name)."""
-    return read_table(spark, data_dir, "station_log").select("line_id", "file", "line")
+    return read_log(spark, data_dir, "station_log").select("line_id", "file", "line")
 
 
 def stations(spark: SparkSession, data_dir: str, keep_time_text: bool = False) -> DataFrame:

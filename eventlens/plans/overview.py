@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, split_fields
+from eventlens.functions.fields import field, parse_fields
 from eventlens.functions.times import parse_iso_time, report_day
 from eventlens.operators import gamelog
 from eventlens.operators.items import FIELD_COUNT, RECORD_KEY
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_log, read_table
 
 LOG_TABLES = ["game_log", "item_topic", "web_access", "station_log", "chat_stream"]
 
@@ -29,22 +29,22 @@ def player_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Each source is reduced to counts per (account, day) first; the three
     small results are stacked and summed, which needs no outer joins.
     """
-    logins = (gamelog.of_type(gamelog.parse_game_log(read_table(spark, data_dir, "game_log")),
+    logins = (gamelog.of_type(gamelog.parse_game_log(read_log(spark, data_dir, "game_log")),
                               gamelog.LOGIN)
               .groupBy("account", report_day("event_time").alias("day"))
               .agg(F.count("*").alias("logins")))
 
-    records = read_table(spark, data_dir, "item_topic")
-    parts = split_fields(F.col("value"), "\t")
-    uses = (records.select(*RECORD_KEY, field(parts, 7).alias("account"),
-                           parse_iso_time(field(parts, 12)).alias("event_time"),
-                           F.size(parts).alias("_nf"))
+    records = read_log(spark, data_dir, "item_topic")
+    fields = parse_fields("value", "\t", lambda p: F.struct(
+        field(p, 7).alias("account"), parse_iso_time(field(p, 12)).alias("event_time"),
+        F.size(p).alias("_nf")))
+    uses = (records.select(*RECORD_KEY, fields.alias("_r")).select(*RECORD_KEY, "_r.*")
             .where((F.col("_nf") == FIELD_COUNT) & F.col("event_time").isNotNull())
             .dropDuplicates(RECORD_KEY)
             .groupBy("account", report_day("event_time").alias("day"))
             .agg(F.count("*").alias("item_uses")))
 
-    chats = (read_table(spark, data_dir, "chat_stream")
+    chats = (read_log(spark, data_dir, "chat_stream")
              .groupBy(F.col("sender").alias("account"), report_day("sent_at").alias("day"))
              .agg(F.count("*").alias("messages")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import agents, web
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import save_durably
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_log, read_table
 
 TOP_K = 3
 FOLDER_K = 2
@@ -17,7 +17,7 @@ LISTED_HOSTS = ["www.moonforge.example", "bbs.moonforge.example", "pay.moonforge
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_access").select("line_id", "line")
+    return read_log(spark, data_dir, "web_access").select("line_id", "line")
 
 
 def hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
