@@ -27,22 +27,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load table ``name`` from ``data_dir``."""
     use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a raw input over all cores when it arrives in too few splits.
-
-    Parsing raw log lines is CPU work that runs where the lines are read.
-    A large log arrives in many splits and is parsed in parallel as it is;
-    a small one in a single file may be one split, which would leave all but
-    one core idle, so it is spread round-robin first.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load raw log table ``name`` for parsing (see ``spread_small_input``)."""
-    return spread_small_input(read_table(spark, data_dir, name))

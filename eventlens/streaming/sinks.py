@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -43,11 +43,19 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: str | None = None) -> DataFrame:
-    """The last stored row of every key, as an update-mode result table."""
+    """The last stored row of every key, as an update-mode result table.
+
+    One aggregate per key keeps the row of the greatest batch id; it is
+    partial before the shuffle, so a key updated by many batches moves once
+    per task rather than once per batch.
+    """
     rows = read_batches(spark, path, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn", BATCH_COLUMN))
+    columns = [c for c in rows.columns if c != BATCH_COLUMN]
+    values = [c for c in columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_last"))
+    return latest.select(*[F.col(c) if c in keys else F.col("_last")[c].alias(c)
+                           for c in columns])
 
 
 def sum_partials(spark: SparkSession, path: str, keys: Sequence[str], value: str,
