@@ -14,8 +14,11 @@ from eventlens.streaming.sinks import BatchFolders, read_latest, run_available,
 BATCH_COUNT_SCHEMA = "batch_start timestamp, word string, n bigint"
 RUNNING_COUNT_SCHEMA = "word string, n bigint"
 SLIDING_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
-SENDER_SCHEMA = ("sender string, messages bigint, tokens bigint, first_us bigint, "
+SENDER_SCHEMA = ("sender string, salt int, messages bigint, tokens bigint, first_us bigint, "
                  "last_us bigint")
+# Slices each sender's state is split into, so one busy sender spreads over
+# several tasks; the slices are merged when the state table is read.
+SENDER_SALTS = 8
 
 
 def batch_word_counts(messages: DataFrame, out: str, checkpoint: str, batch_s: int = 5,
@@ -86,6 +89,7 @@ def window_shares(counts: DataFrame) -> DataFrame:
 
 
 def _update_sender(key, batches, state):
+    sender, salt = key
     if state.exists:
         messages, tokens, first_us, last_us = state.get
     else:
@@ -97,29 +101,36 @@ def _update_sender(key, batches, state):
         first_us = lo if first_us is None else min(first_us, lo)
         last_us = hi if last_us is None else max(last_us, hi)
     state.update((messages, tokens, first_us, last_us))
-    yield pd.DataFrame({"sender": [key[0]], "messages": [messages], "tokens": [tokens],
-                        "first_us": [first_us], "last_us": [last_us]})
+    yield pd.DataFrame({"sender": [sender], "salt": [salt], "messages": [messages],
+                        "tokens": [tokens], "first_us": [first_us], "last_us": [last_us]})
 
 
-def sender_state(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def sender_state(messages: DataFrame, out: str, checkpoint: str,
+                 salts: int = SENDER_SALTS) -> DataFrame:
     """(sender, messages, tokens, first_sent, last_sent) kept as custom state.
 
     Each sender's state is updated from its new rows and its old state by a
     Python function over Arrow batches; token counts and times are computed
     in Spark first, so the function only adds and compares numbers.  State
-    never expires.
+    never expires.  The state is kept per (sender, slice), the slice taken
+    from the message id, so a sender with a large share of the traffic is
+    spread over ``salts`` tasks; counts add up and times take the least and
+    greatest, so the slices merge exactly when the table is read.
     """
-    rows = messages.select("sender", token_count("text").alias("tokens"),
+    rows = messages.select("sender", F.pmod(F.xxhash64("msg_id"), F.lit(salts))
+                           .cast("int").alias("salt"),
+                           token_count("text").alias("tokens"),
                            F.unix_micros("sent_at").alias("sent_us"))
-    updates = rows.groupBy("sender").applyInPandasWithState(
+    updates = rows.groupBy("sender", "salt").applyInPandasWithState(
         _update_sender, SENDER_SCHEMA, "messages bigint, tokens bigint, first_us bigint, "
         "last_us bigint", "update", GroupStateTimeout.NoTimeout)
     run_available(updates.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
                   checkpoint)
-    latest = read_latest(messages.sparkSession, out, ["sender"], SENDER_SCHEMA)
-    return latest.select("sender", "messages", "tokens",
-                         F.timestamp_micros("first_us").alias("first_sent"),
-                         F.timestamp_micros("last_us").alias("last_sent"))
+    latest = read_latest(messages.sparkSession, out, ["sender", "salt"], SENDER_SCHEMA)
+    return latest.groupBy("sender").agg(
+        F.sum("messages").alias("messages"), F.sum("tokens").alias("tokens"),
+        F.timestamp_micros(F.min("first_us")).alias("first_sent"),
+        F.timestamp_micros(F.max("last_us")).alias("last_sent"))
 
 
 def ingest_lines(messages: DataFrame, out: str, checkpoint: str,

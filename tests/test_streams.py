@@ -98,3 +98,20 @@ def test_alerts_are_stored_as_key_values(spark, sf001):
     for a in alerts.collect():
         key = f"{a.account}_{int(a.window_end.timestamp() * 1000)}"
         assert float(kv[key]) == pytest.approx(a.gap_ms / 1000)
+
+
+def test_sender_state_survives_restarts(spark, sf001):
+    from eventlens.functions.tokens import token_count
+
+    staged, schema = _split(spark, sf001, "chat_stream", 4, ["received_at", "msg_id"])
+    watched = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in _waves(staged, watched, "chat_stream", 2):
+        src = replay_files(spark, watched, "chat_stream-*.parquet", schema,
+                           max_files_per_trigger=1)
+        result = chat_streams.sender_state(src, f"{work}/out", f"{work}/ck")
+    chat_rows = spark.read.parquet(f"{sf001}/chat_stream.parquet")
+    want = chat_rows.groupBy("sender").agg(
+        F.count("*").alias("messages"), F.sum(token_count("text")).alias("tokens"),
+        F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
+    assert rows_of_spark(result) == rows_of_spark(want)
