@@ -35,6 +35,9 @@ def test_matches_duckdb(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 
 
+# Log lines, accounts and addresses below are made up for the tests.
+
+
 def _lines(spark, rows):
     return spark.createDataFrame(rows, "line_id long, line string")
 

@@ -46,6 +46,9 @@ def test_tokens_follow_single_space_rule(spark):
     assert [w for _, w in sorted(got[6])] == ["", "", "two"]
 
 
+# Item-use records and chat texts below are made up for the tests.
+
+
 def _record(rid, account, code, item, when, qty="1", gold="5", sep="\t"):
     fields = [str(rid), "s01", "1.2.3.4", code, "10", "m01", "", account, item, qty, gold, "",
               when]

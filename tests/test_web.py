@@ -29,6 +29,9 @@ def test_matches_duckdb(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 
 
+# URLs, hosts and client addresses below are made up for the tests.
+
+
 def _lines(spark, urls):
     rows = [(i, f"20160301000000\t{u}\t1.2.3.4") for i, u in enumerate(urls)]
     rows.append((len(rows), "20160301000000"))   # no url field
