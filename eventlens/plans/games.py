@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import gamelog, kpi
+from eventlens.operators import gamelog, kpi, sessions
 from eventlens.operators.dimensions import bounded_broadcast
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import read_accepted, read_rejected, save_durably, write_quarantined
@@ -105,6 +105,11 @@ def event_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_id", "code", "name", "label")
 
 
+def player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each LOGIN line with the LOGOUT that directly follows it, if any."""
+    return sessions.player_sessions(game_events(spark, data_dir))
+
+
 # Per-code counts first, then the join, so only one row per code meets the
 # code table.
 EVENT_CODE_COUNTS_SPARK_SQL = """
@@ -217,3 +222,16 @@ EVENT_CODE_COUNTS_SQL = GAME_EVENTS_SQL + """
 SELECT ev.code, c.name, COUNT(*) AS events FROM ev JOIN event_codes c ON c.code = ev.code
 GROUP BY ev.code, c.name
 """
+
+PLAYER_SESSIONS_SQL = GAME_EVENTS_SQL + """
+, o AS (
+  SELECT line_id, account, code, event_time,
+         lead(code) OVER (PARTITION BY account ORDER BY event_time, line_id) AS next_code,
+         lead(event_time) OVER (PARTITION BY account ORDER BY event_time, line_id) AS next_time
+  FROM ev WHERE code IN ('2', '3'))
+SELECT line_id, account, event_time AS login_time,
+       CASE WHEN next_code = '3' THEN next_time END AS logout_time,
+       CAST(epoch(CASE WHEN next_code = '3' THEN next_time END) - epoch(event_time) AS BIGINT)
+         AS seconds
+FROM o WHERE code = '2'
+"""

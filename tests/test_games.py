@@ -25,6 +25,7 @@ CASES = [
     (games.event_report_days, games.EVENT_REPORT_DAYS_SQL),
     (games.event_code_labels, games.EVENT_CODE_LABELS_SQL),
     (games.event_code_counts_sql, games.EVENT_CODE_COUNTS_SQL),
+    (games.player_sessions, games.PLAYER_SESSIONS_SQL),
 ]
 
 
@@ -95,3 +96,21 @@ def test_approx_dau_within_five_percent(spark, sf001):
     assert set(exact) == set(approx)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= max(1, 0.05 * n)
+
+
+def test_sessions_cross_bucket_boundaries(spark):
+    t = "2016年03月{:02d}日,x,{}"
+    lines = _lines(spark, [
+        (1, f"2|{t.format(1, '10:59:00')}|ip|a"),   # closed in the next hour
+        (2, f"3|{t.format(1, '11:01:00')}|ip|a"),
+        (3, f"2|{t.format(1, '12:00:00')}|ip|a"),   # followed by another login
+        (4, f"2|{t.format(1, '23:59:59')}|ip|a"),   # closed on the next day
+        (5, f"3|{t.format(2, '00:00:09')}|ip|a"),
+        (6, f"2|{t.format(3, '08:00:00')}|ip|a"),   # never closed
+        (7, f"3|{t.format(1, '09:00:00')}|ip|b"),   # logout without login
+    ])
+    from eventlens.operators.sessions import player_sessions
+    for bucket in ["minute", "hour", "day"]:
+        got = {r.line_id: r.seconds for r in
+               player_sessions(gamelog.parse_game_log(lines), bucket).collect()}
+        assert got == {1: 120, 3: None, 4: 10, 6: None}
