@@ -49,11 +49,26 @@ def replay_files(spark: SparkSession, folder: str, pattern: str, schema,
     return reader.parquet(folder)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's own file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def replay_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``name`` of ``data_dir`` (one file, one batch by default)."""
+    """Stream table ``name`` of ``data_dir``.
+
+    A table stored as a folder of Parquet parts is streamed part by part; a
+    table stored as a single file is picked out of the data folder by name.
+    """
     use_utc(spark)
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_directory(spark, path):
+        return replay_files(spark, path, "*.parquet", schema, max_files_per_trigger)
     return replay_files(spark, data_dir, f"{name}.parquet", schema, max_files_per_trigger)
 
 

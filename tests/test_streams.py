@@ -115,3 +115,15 @@ def test_sender_state_survives_restarts(spark, sf001):
         F.count("*").alias("messages"), F.sum(token_count("text")).alias("tokens"),
         F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
     assert rows_of_spark(result) == rows_of_spark(want)
+
+
+def test_replay_reads_a_table_stored_as_a_folder(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{sf001}/chat_stream.parquet").repartition(3).write.parquet(
+        f"{folder}/chat_stream.parquet")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = chat_streams.ingest_lines(replay_table(spark, folder, "chat_stream"),
+                                       f"{work}/out", f"{work}/ck")
+    want = spark.read.parquet(f"{sf001}/chat_stream.parquet").select("msg_id", "received_at",
+                                                                      "text")
+    assert rows_of_spark(result) == rows_of_spark(want)
