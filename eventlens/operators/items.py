@@ -124,6 +124,16 @@ def window_bursts(uses: DataFrame, window_col: str = "event_time", size_s: int =
                     "account", "n", "gap_ms"))
 
 
+def flagged_accounts_daily(alerts: DataFrame) -> DataFrame:
+    """(day, account, alerts, min_gap_ms): flagged windows per player and day.
+
+    The review queue of the abuse team: each day's flagged players, how many
+    windows flagged them and the shortest mean gap among those windows.
+    """
+    return (alerts.groupBy(F.to_date("window_start").alias("day"), "account")
+            .agg(F.count("*").alias("alerts"), F.min("gap_ms").alias("min_gap_ms")))
+
+
 def totals(items: DataFrame) -> DataFrame:
     """(account, item, uses, quantity, gold) over all codes."""
     return (items.groupBy("account", "item")

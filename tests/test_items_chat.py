@@ -17,6 +17,7 @@ CASES = [
     (item_jobs.item_use_mean_gap, item_jobs.ITEM_USE_MEAN_GAP_SQL),
     (item_jobs.item_window_use_times, item_jobs.ITEM_WINDOW_USE_TIMES_SQL),
     (item_jobs.item_use_totals, item_jobs.ITEM_USE_TOTALS_SQL),
+    (item_jobs.item_burst_accounts_daily, item_jobs.ITEM_BURST_ACCOUNTS_DAILY_SQL),
     (chat_jobs.chat_tokens, chat_jobs.CHAT_TOKENS_SQL),
     (chat_jobs.word_count, chat_jobs.WORD_COUNT_SQL),
     (chat_jobs.chat_channel_day_grid, chat_jobs.CHAT_CHANNEL_DAY_GRID_SQL),
