@@ -18,7 +18,7 @@ SENDER_SCHEMA = ("sender string, salt int, messages bigint, tokens bigint, first
                  "last_us bigint")
 # Slices each sender's state is split into, so one busy sender spreads over
 # several tasks; the slices are merged when the state table is read.
-SENDER_SALTS = 8
+SENDER_SALTS = 4
 
 
 def batch_word_counts(messages: DataFrame, out: str, checkpoint: str, batch_s: int = 5,
