@@ -16,4 +16,23 @@ Layout:
 * ``plans``      ready jobs that bind the operators to a folder of tables.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value when Spark ships Python tasks.
+
+    Python that runs on executors (per-partition functions, stream state
+    functions, key/value writers) then carries its own code, so executors
+    need PySpark, pandas and pyarrow but not this package installed.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
