@@ -25,9 +25,15 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{root}/out", f"{root}/checkpoint"
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state partition per core the application has."""
+    return spark.sparkContext.defaultParallelism
+
+
 def item_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "item_topic_ingest")
-    return item_streams.ingest(replay_table(spark, data_dir, "item_topic"), out, ckpt)
+    return item_streams.ingest(replay_table(spark, data_dir, "item_topic"), out, ckpt,
+                               state_partitions=_state_partitions(spark))
 
 
 def topic_records_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +45,16 @@ def item_burst_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "item_burst_alerts")
     return item_streams.burst_alerts(
         replay_table(spark, data_dir, "item_topic"), out, ckpt, BURST_CODE, BURST_ITEM,
-        "event_time", WINDOW_S, SLIDE_S, MIN_EVENTS, MAX_GAP_MS)
+        "event_time", WINDOW_S, SLIDE_S, MIN_EVENTS, MAX_GAP_MS,
+        state_partitions=_state_partitions(spark))
 
 
 def item_burst_alerts_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "item_burst_alerts_arrival")
     return item_streams.burst_alerts(
         replay_table(spark, data_dir, "item_topic"), out, ckpt, BURST_CODE, BURST_ITEM,
-        "append_time", WINDOW_S, SLIDE_S, MIN_EVENTS, MAX_GAP_MS)
+        "append_time", WINDOW_S, SLIDE_S, MIN_EVENTS, MAX_GAP_MS,
+        state_partitions=_state_partitions(spark))
 
 
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +65,13 @@ def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "stream_running_word_count")
     return chat_streams.running_word_counts(replay_table(spark, data_dir, "chat_stream"), out,
-                                            ckpt)
+                                            ckpt, state_partitions=_state_partitions(spark))
 
 
 def stream_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "stream_sliding_word_count")
     return chat_streams.sliding_word_counts(replay_table(spark, data_dir, "chat_stream"), out,
-                                            ckpt)
+                                            ckpt, state_partitions=_state_partitions(spark))
 
 
 def stream_window_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +80,8 @@ def stream_window_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sender_state(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "stream_sender_state")
-    return chat_streams.sender_state(replay_table(spark, data_dir, "chat_stream"), out, ckpt)
+    return chat_streams.sender_state(replay_table(spark, data_dir, "chat_stream"), out, ckpt,
+                                     state_partitions=_state_partitions(spark))
 
 
 def chat_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

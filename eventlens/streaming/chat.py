@@ -41,7 +41,8 @@ def batch_word_counts(messages: DataFrame, out: str, checkpoint: str, batch_s: i
                         BATCH_COUNT_SCHEMA)
 
 
-def running_word_counts(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def running_word_counts(messages: DataFrame, out: str, checkpoint: str,
+                        state_partitions: int | None = None) -> DataFrame:
     """(word, n) over everything seen so far; state lives in the checkpoint.
 
     Update mode emits only the words a batch changed; the stored table keeps
@@ -50,12 +51,13 @@ def running_word_counts(messages: DataFrame, out: str, checkpoint: str) -> DataF
     counts = (messages.select(F.explode(space_tokens("text")).alias("word"))
               .groupBy("word").agg(F.count("*").alias("n")))
     run_available(counts.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
-                  checkpoint)
+                  checkpoint, state_partitions=state_partitions)
     return read_latest(messages.sparkSession, out, ["word"], RUNNING_COUNT_SCHEMA)
 
 
 def sliding_word_counts(messages: DataFrame, out: str, checkpoint: str, size_s: int = 15,
-                        slide_s: int = 10, max_delay: str = "10 minutes") -> DataFrame:
+                        slide_s: int = 10, max_delay: str = "10 minutes",
+                        state_partitions: int | None = None) -> DataFrame:
     """(window_start, window_end, word, n) on message time.
 
     Messages that arrived more than ``max_delay`` after they were sent are
@@ -72,7 +74,7 @@ def sliding_word_counts(messages: DataFrame, out: str, checkpoint: str, size_s:
               .select(F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "word", "n"))
     run_available(counts.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
-                  checkpoint)
+                  checkpoint, state_partitions=state_partitions)
     return read_latest(messages.sparkSession, out, ["window_start", "word"],
                        SLIDING_COUNT_SCHEMA)
 
@@ -106,7 +108,7 @@ def _update_sender(key, batches, state):
 
 
 def sender_state(messages: DataFrame, out: str, checkpoint: str,
-                 salts: int = SENDER_SALTS) -> DataFrame:
+                 salts: int = SENDER_SALTS, state_partitions: int | None = None) -> DataFrame:
     """(sender, messages, tokens, first_sent, last_sent) kept as custom state.
 
     Each sender's state is updated from its new rows and its old state by a
@@ -125,7 +127,7 @@ def sender_state(messages: DataFrame, out: str, checkpoint: str,
         _update_sender, SENDER_SCHEMA, "messages bigint, tokens bigint, first_us bigint, "
         "last_us bigint", "update", GroupStateTimeout.NoTimeout)
     run_available(updates.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
-                  checkpoint)
+                  checkpoint, state_partitions=state_partitions)
     latest = read_latest(messages.sparkSession, out, ["sender", "salt"], SENDER_SCHEMA)
     return latest.groupBy("sender").agg(
         F.sum("messages").alias("messages"), F.sum("tokens").alias("tokens"),

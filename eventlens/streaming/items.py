@@ -30,7 +30,7 @@ def deduplicated(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame
 
 
 def ingest(records: DataFrame, out: str, checkpoint: str,
-           horizon: str = DEDUPE_HORIZON) -> DataFrame:
+           horizon: str = DEDUPE_HORIZON, state_partitions: int | None = None) -> DataFrame:
     """Store valid records typed and invalid ones quarantined, exactly once.
 
     Each micro-batch writes both sides into its own folder, replaced if the
@@ -40,7 +40,8 @@ def ingest(records: DataFrame, out: str, checkpoint: str,
     parsed, valid = items.parse_columns(deduplicated(records, horizon))
     store = BatchFolders(out, partition_by=["status"])
     rows = with_status(parsed, valid, items.ITEM_COLUMNS, items.REJECT_COLUMNS)
-    run_available(rows.writeStream.foreachBatch(store), checkpoint)
+    run_available(rows.writeStream.foreachBatch(store), checkpoint,
+                  state_partitions=state_partitions)
     return ingested(records.sparkSession, out)
 
 
@@ -64,7 +65,7 @@ def decode(records: DataFrame, out: str, checkpoint: str, topics: list[str]) ->
 def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item: str,
                  window_col: str = "event_time", size_s: int = 15, slide_s: int = 10,
                  min_events: int = 3, max_gap_ms: float = 20_000_000,
-                 horizon: str = DEDUPE_HORIZON) -> DataFrame:
+                 horizon: str = DEDUPE_HORIZON, state_partitions: int | None = None) -> DataFrame:
     """Suspicious bursts per sliding window and player, also kept as key/values.
 
     Window aggregates are emitted in update mode; each batch stores every
@@ -95,7 +96,8 @@ def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item:
         store(items.alert_key_values(qualifying(batch)), batch_id)
         batch.unpersist()
 
-    run_available(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_available(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint,
+                  state_partitions=state_partitions)
     latest = read_latest(records.sparkSession, f"{out}/aggregates",
                          ["window_start", "account"], ALERT_SCHEMA)
     return qualifying(latest)

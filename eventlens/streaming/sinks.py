@@ -66,22 +66,34 @@ def sum_partials(spark: SparkSession, path: str, keys: Sequence[str], value: str
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
-                  processing_time: str | None = None) -> StreamingQuery:
+                  processing_time: str | None = None,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` on ``checkpoint`` and process all data available now.
 
     With ``processing_time`` the query runs on that trigger and is stopped
     once everything available has been processed; otherwise it uses the
     available-now trigger and ends by itself.  A later call with the same
     checkpoint resumes where this one stopped.
+
+    ``state_partitions`` sets the number of state partitions of a query's
+    first run (the session's shuffle partitions while it runs); a checkpoint
+    keeps that number for good, and later runs use the stored value.
     """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if processing_time:
-        query = writer.trigger(processingTime=processing_time).start(path)
-        query.processAllAvailable()
-        query.stop()
-    else:
-        query = writer.trigger(availableNow=True).start(path)
-        query.awaitTermination()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        writer = writer.option("checkpointLocation", checkpoint)
+        if processing_time:
+            query = writer.trigger(processingTime=processing_time).start(path)
+            query.processAllAvailable()
+            query.stop()
+        else:
+            query = writer.trigger(availableNow=True).start(path)
+            query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if query.exception():
         raise query.exception()
     return query
