@@ -103,6 +103,31 @@ def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item:
     return qualifying(latest)
 
 
+def window_use_times(records: DataFrame, out: str, checkpoint: str, code: str, item: str,
+                     size_s: int = 15, slide_s: int = 10, min_events: int = 3,
+                     horizon: str = DEDUPE_HORIZON,
+                     state_partitions: int | None = None) -> DataFrame:
+    """Each player's use times of ``item`` per sliding window, from the stream.
+
+    The batch operator's grouping runs as a streaming aggregation in update
+    mode; the stored table keeps the latest list of every (window, account),
+    and groups under ``min_events`` are left out when it is read.
+    """
+    parsed, valid = items.parse_columns(deduplicated(records, horizon))
+    uses = items.uses_of(parsed.where(valid), code, item)
+    grouped = (uses.groupBy(items.sliding("event_time", size_s, slide_s).alias("w"), "account")
+               .agg(F.count("*").alias("n"),
+                    F.sort_array(F.collect_list("event_time")).alias("times"))
+               .select(F.col("w.start").alias("window_start"),
+                       F.col("w.end").alias("window_end"), "account", "n", "times"))
+    run_available(grouped.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
+                  checkpoint, state_partitions=state_partitions)
+    latest = read_latest(records.sparkSession, out, ["window_start", "account"],
+                         "window_start timestamp, window_end timestamp, account string, "
+                         "n bigint, times array<timestamp>")
+    return latest.where(F.col("n") >= min_events).drop("n")
+
+
 def alert_store(spark, out: str) -> DataFrame:
     """The key/value pairs written by ``burst_alerts`` at ``out``."""
     return KeyValueTable(f"{out}/alerts_kv").read(spark)

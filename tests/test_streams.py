@@ -127,3 +127,14 @@ def test_replay_reads_a_table_stored_as_a_folder(spark, sf001):
     want = spark.read.parquet(f"{sf001}/chat_stream.parquet").select("msg_id", "received_at",
                                                                       "text")
     assert rows_of_spark(result) == rows_of_spark(want)
+
+
+def test_window_use_times_stream_equals_batch(spark, sf001):
+    staged, schema = _split(spark, sf001, "item_topic", 3, ["timestamp", "offset"])
+    watched = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in _waves(staged, watched, "item_topic", 3):
+        src = replay_files(spark, watched, "item_topic-*.parquet", schema, max_files_per_trigger=1)
+        result = item_streams.window_use_times(src, f"{work}/out", f"{work}/ck", "10", "赤霄古剑")
+    want = item_jobs.item_window_use_times(spark, sf001)
+    assert rows_of_spark(result) == rows_of_spark(want)
