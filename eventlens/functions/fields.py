@@ -7,7 +7,7 @@ Trailing empty fields are kept, so ``a|b|`` has three fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,12 +44,28 @@ def pick_fields(line: Column | str, sep: str, positions: dict[str, int]) -> list
     return [field(parts, idx).alias(name) for name, idx in positions.items()]
 
 
-def parse_fields(line: Column | str, sep: str, build) -> Column:
-    """The struct ``build(parts)`` makes from the fields of ``line``, split once.
+def parse_split(df: DataFrame, line: str, sep: str, build, keep: list[str]) -> DataFrame:
+    """``keep`` plus the columns of the struct ``build(parts)``, splitting once.
 
-    ``build`` receives the split array as a lambda variable and returns a
-    struct of derived columns (typed fields, a validity flag).  Binding the
-    array once means Spark splits each line a single time however many
-    fields are derived, instead of once per field reference.
+    The first projection splits each line into an array column; the second
+    derives every field from that column.  Spark keeps the two projections
+    apart because merging them would repeat the split, so each line is split
+    a single time and all derived expressions stay in generated code.
     """
-    return F.transform(F.array(split_fields(line, sep)), build)[0]
+    parts = df.select(*keep, split_fields(line, sep).alias("_parts"))
+    return (parts.select(*keep, build(F.col("_parts")).alias("_r"))
+            .select(*keep, "_r.*"))
+
+
+def rows_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` is true, without ``flag``.
+
+    A plain filter on a derived flag is pushed below the projections that
+    derive it, so the split, pattern checks and time parsing would run once
+    for the filter and again for the output.  Exploding a one-row array (or
+    nothing when the flag is false) keeps rows without a filter node, so
+    every derived column is computed a single time.
+    """
+    cols = [c for c in df.columns if c != flag]
+    keep = F.when(F.col(flag), F.array(F.struct(*[F.col(c) for c in cols])))
+    return df.select(F.explode(keep).alias("_row")).select("_row.*")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, parse_fields
+from eventlens.functions.fields import field, parse_split, rows_where
 from eventlens.functions.times import offset_day, parse_game_time, report_day
 
 # Event codes with named meaning in the KPI reports.
@@ -35,16 +35,15 @@ def _typed(parts: Column) -> Column:
 
 def parse_columns(lines: DataFrame, line: str = "line") -> tuple[DataFrame, Column]:
     """Typed columns of every line plus the validity predicate."""
-    parsed = lines.select("line_id", F.col(line).alias("line"),
-                          parse_fields(line, "|", _typed).alias("_r")).select(
-        "line_id", "line", "_r.*")
+    parsed = parse_split(lines.select("line_id", F.col(line).alias("line")), "line", "|", _typed,
+                         ["line_id", "line"])
     return parsed, F.col("_valid")
 
 
 def parse_game_log(lines: DataFrame) -> DataFrame:
     """Valid lines as typed events: line_id, code, event_time, ip, account."""
     parsed, valid = parse_columns(lines)
-    return parsed.where(valid).select(*EVENT_COLUMNS)
+    return rows_where(parsed.select(*EVENT_COLUMNS, "_valid"), "_valid")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, parse_fields
+from eventlens.functions.fields import field, parse_split, rows_where
 from eventlens.functions.integers import strict_bigint, strict_int
 from eventlens.functions.times import epoch_millis, parse_iso_time
 
@@ -43,19 +43,18 @@ def _typed(parts: Column) -> Column:
 
 def parse_columns(records: DataFrame) -> tuple[DataFrame, Column]:
     """Typed columns of every record plus the validity predicate."""
-    value = F.col("value").cast("string")
-    parsed = records.select(
-        "topic", "partition", "offset", value.alias("value"),
-        parse_fields(value, "\t", _typed).alias("_r"),
-        F.col("timestamp").alias("append_time")).select(
-        "topic", "partition", "offset", "value", "_r.*", "append_time")
+    rows = records.select("topic", "partition", "offset",
+                          F.col("value").cast("string").alias("value"),
+                          F.col("timestamp").alias("append_time"))
+    parsed = parse_split(rows, "value", "\t", _typed,
+                         ["topic", "partition", "offset", "value", "append_time"])
     return parsed, F.col("_valid")
 
 
 def valid_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid item records, each (topic, partition, offset) once."""
-    parsed, valid = parse_columns(records)
-    rows = parsed.where(valid).select(*ITEM_COLUMNS)
+    parsed, _ = parse_columns(records)
+    rows = rows_where(parsed.select(*ITEM_COLUMNS, "_valid"), "_valid")
     return rows.dropDuplicates(RECORD_KEY) if dedupe else rows
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, parse_fields
+from eventlens.functions.fields import field, parse_split, rows_where
 from eventlens.functions.times import packed_digits, parse_compact_time
 from eventlens.operators.ranking import top_k_per_group
 
@@ -37,8 +37,7 @@ def _typed(parts: Column) -> Column:
 
 def parse_columns(lines: DataFrame) -> tuple[DataFrame, Column]:
     """Typed columns of every line plus the validity predicate."""
-    parsed = lines.select("line_id", "line", parse_fields("line", ",", _typed).alias("_r")).select(
-        "line_id", "line", "_r.*")
+    parsed = parse_split(lines, "line", ",", _typed, ["line_id", "line"])
     return parsed, F.col("_valid")
 
 
@@ -46,7 +45,7 @@ def parse_station_log(lines: DataFrame, keep_time_text: bool = False) -> DataFra
     """Valid lines: line_id, phone, event_time, station_id, flag."""
     parsed, valid = parse_columns(lines)
     cols = STATION_COLUMNS + (["time_text"] if keep_time_text else [])
-    return parsed.where(valid).select(*cols)
+    return rows_where(parsed.select(*cols, "_valid"), "_valid")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

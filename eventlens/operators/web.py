@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, parse_fields
+from eventlens.functions.fields import field, parse_split, rows_where
 from eventlens.functions.urls import url_host
 from eventlens.operators.ranking import top_k_per_group, top_n
 
@@ -26,9 +26,9 @@ def hit_order() -> list:
 
 def urls(lines: DataFrame) -> DataFrame:
     """line_id and url of lines with at least two fields."""
-    parsed = lines.select("line_id", parse_fields("line", "\t", lambda p: F.struct(
-        field(p, 1).alias("url"), (F.size(p) >= 2).alias("_valid"))).alias("_r"))
-    return parsed.where(F.col("_r._valid")).select("line_id", F.col("_r.url").alias("url"))
+    parsed = parse_split(lines, "line", "\t", lambda p: F.struct(
+        field(p, 1).alias("url"), (F.size(p) >= 2).alias("_valid")), ["line_id"])
+    return rows_where(parsed, "_valid")
 
 
 def url_hosts(lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, parse_fields
+from eventlens.functions.fields import field, parse_split
 from eventlens.functions.times import parse_iso_time, report_day
 from eventlens.operators import gamelog
 from eventlens.operators.items import FIELD_COUNT, RECORD_KEY
@@ -35,11 +35,10 @@ def player_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
               .agg(F.count("*").alias("logins")))
 
     records = read_table(spark, data_dir, "item_topic")
-    fields = parse_fields("value", "\t", lambda p: F.struct(
+    fields = parse_split(records, "value", "\t", lambda p: F.struct(
         field(p, 7).alias("account"), parse_iso_time(field(p, 12)).alias("event_time"),
-        F.size(p).alias("_nf")))
-    uses = (records.select(*RECORD_KEY, fields.alias("_r")).select(*RECORD_KEY, "_r.*")
-            .where((F.col("_nf") == FIELD_COUNT) & F.col("event_time").isNotNull())
+        F.size(p).alias("_nf")), RECORD_KEY)
+    uses = (fields.where((F.col("_nf") == FIELD_COUNT) & F.col("event_time").isNotNull())
             .dropDuplicates(RECORD_KEY)
             .groupBy("account", report_day("event_time").alias("day"))
             .agg(F.count("*").alias("item_uses")))
