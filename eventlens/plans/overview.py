@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.fields import field, parse_split
+from eventlens.functions.fields import field, parse_split, rows_where
 from eventlens.functions.times import parse_iso_time, report_day
 from eventlens.operators import gamelog
 from eventlens.operators.items import FIELD_COUNT, RECORD_KEY
@@ -38,7 +38,9 @@ def player_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = parse_split(records, "value", "\t", lambda p: F.struct(
         field(p, 7).alias("account"), parse_iso_time(field(p, 12)).alias("event_time"),
         F.size(p).alias("_nf")), RECORD_KEY)
-    uses = (fields.where((F.col("_nf") == FIELD_COUNT) & F.col("event_time").isNotNull())
+    dated = fields.select(*RECORD_KEY, "account", "event_time", (
+        (F.col("_nf") == FIELD_COUNT) & F.col("event_time").isNotNull()).alias("_dated"))
+    uses = (rows_where(dated, "_dated")
             .dropDuplicates(RECORD_KEY)
             .groupBy("account", report_day("event_time").alias("day"))
             .agg(F.count("*").alias("item_uses")))

@@ -76,8 +76,8 @@ def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item:
     of any lateness count; with windows on append time it is dropped once
     the append-time watermark passes the window.
     """
-    parsed, valid = items.parse_columns(deduplicated(records, horizon))
-    uses = items.uses_of(parsed.where(valid), code, item)
+    uses = items.uses_of(items.valid_records(deduplicated(records, horizon), dedupe=False),
+                         code, item)
     grouped = (uses.groupBy(items.sliding(window_col, size_s, slide_s).alias("w"), "account")
                .agg(F.count("*").alias("n"), F.min("event_time").alias("_first"),
                     F.max("event_time").alias("_last")))
@@ -113,8 +113,8 @@ def window_use_times(records: DataFrame, out: str, checkpoint: str, code: str, i
     mode; the stored table keeps the latest list of every (window, account),
     and groups under ``min_events`` are left out when it is read.
     """
-    parsed, valid = items.parse_columns(deduplicated(records, horizon))
-    uses = items.uses_of(parsed.where(valid), code, item)
+    uses = items.uses_of(items.valid_records(deduplicated(records, horizon), dedupe=False),
+                         code, item)
     grouped = (uses.groupBy(items.sliding("event_time", size_s, slide_s).alias("w"), "account")
                .agg(F.count("*").alias("n"),
                     F.sort_array(F.collect_list("event_time")).alias("times"))
