@@ -33,11 +33,24 @@ class BatchFolders:
         writer.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All stored batches as one table, with their ``batch_id``."""
+    """All stored batches as one table, with their ``batch_id``.
+
+    A stream that has not stored any batch yet reads as an empty table when
+    its ``schema`` is given.
+    """
+    full = f"{schema}, {BATCH_COLUMN} bigint" if schema else None
+    if full and not _exists(spark, path):
+        return spark.createDataFrame([], full)
     reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
+    if full:
+        reader = reader.schema(full)
     return reader.parquet(path)
 
 

@@ -138,3 +138,11 @@ def test_window_use_times_stream_equals_batch(spark, sf001):
         result = item_streams.window_use_times(src, f"{work}/out", f"{work}/ck", "10", "赤霄古剑")
     want = item_jobs.item_window_use_times(spark, sf001)
     assert rows_of_spark(result) == rows_of_spark(want)
+
+
+def test_empty_capture_gives_empty_results(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = spark.read.parquet(f"{sf001}/chat_stream.parquet").schema
+    src = replay_files(spark, folder, "chat_stream-*.parquet", schema)
+    assert chat_streams.running_word_counts(src, f"{work}/out", f"{work}/ck").count() == 0
