@@ -27,3 +27,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load table ``name`` from ``data_dir``."""
     use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of its own file system (local, HDFS, S3...)."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of its own file system."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

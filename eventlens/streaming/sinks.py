@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventlens.sources.tables import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -33,12 +35,6 @@ class BatchFolders:
         writer.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All stored batches as one table, with their ``batch_id``.
 
@@ -46,7 +42,7 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     its ``schema`` is given.
     """
     full = f"{schema}, {BATCH_COLUMN} bigint" if schema else None
-    if full and not _exists(spark, path):
+    if full and not path_exists(spark, path):
         return spark.createDataFrame([], full)
     reader = spark.read
     if full:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.sources.tables import table_path, use_utc
+from eventlens.sources.tables import is_directory, table_path, use_utc
 
 
 def topic_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
@@ -49,14 +49,6 @@ def replay_files(spark: SparkSession, folder: str, pattern: str, schema,
     return reader.parquet(folder)
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, asked of the path's own file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def replay_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``name`` of ``data_dir``.
