@@ -54,6 +54,10 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: str | None = None) -> DataFrame:
     """The last stored row of every key, as an update-mode result table.
 
+    The folders grow with the number of batches; a long-running stream is
+    best read through a MERGE-capable table format or periodically rewritten
+    into a fresh folder of latest rows.
+
     One aggregate per key keeps the row of the greatest batch id; it is
     partial before the shuffle, so a key updated by many batches moves once
     per task rather than once per batch.
