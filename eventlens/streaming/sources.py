@@ -28,6 +28,16 @@ def topic_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str],
     return reader.load()
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Text lines read from a socket (``value``), for demonstrations only.
+
+    The socket source keeps no offsets, so it cannot replay after a failure;
+    production feeds go through a topic or a spool folder instead.
+    """
+    return (spark.readStream.format("socket").option("host", host)
+            .option("port", str(port)).load())
+
+
 def offsets_per_trigger(records_per_partition_per_s: int, partitions: int,
                         trigger_seconds: float) -> int:
     """A per-partition rate cap expressed as Kafka's total per trigger."""

@@ -62,3 +62,14 @@ def test_for_each_partition_sees_every_row_once(spark):
     seen = [json.loads(ln)[0] for f in glob.glob(os.path.join(folder, "*.jsonl"))
             for ln in open(f, encoding="utf-8")]
     assert sorted(int(s) for s in seen) == list(range(1, 10))
+
+
+def test_literal_rows_are_spread_and_typed(spark):
+    from eventlens.sources.literal import literal_rows
+
+    # Host names made up for the test.
+    hosts = literal_rows(spark, [("www.a.example",), ("bbs.a.example",), ("pay.a.example",)],
+                         "host string", partitions=2)
+    assert hosts.rdd.getNumPartitions() == 2
+    assert sorted(r.host for r in hosts.collect()) == ["bbs.a.example", "pay.a.example",
+                                                       "www.a.example"]
