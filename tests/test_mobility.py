@@ -84,3 +84,12 @@ def test_text_lines_are_written(spark, sf001):
     files = glob.glob(f"{root}/eventlens/user_top_stations/*/text/part-*")
     lines = [ln for f in files for ln in open(f, encoding="utf-8").read().splitlines()]
     assert lines and all(ln.startswith("(") and ln.endswith(")") for ln in lines)
+
+
+def test_top_stations_are_limited_before_the_shuffle(spark, sf001):
+    dwell = jobs.station_dwell(spark, sf001)
+    coords = jobs.base_stations(spark, sf001)
+    for df in [mobility.top_stations(dwell, 2),
+               mobility.top_stations(mobility.dwell_with_coords(dwell, coords), 2)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "NestedLoop" not in plan
