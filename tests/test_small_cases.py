@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from eventlens.operators import roster
 from eventlens.streaming import chat as chat_streams
 from eventlens.streaming.sources import replay_files
@@ -65,3 +68,27 @@ def test_line_stream_counts_per_batch_and_running(spark):
     running = chat_streams.running_word_counts(src, f"{work}/r", f"{work}/rc")
     assert {r.word: r.n for r in running.collect()} == {
         "hello": 4, "tom": 1, "jerry": 1, "kitty": 1, "": 3}
+
+
+def _java_space_split(text: str) -> list[str]:
+    """Java's String.split(" "): trailing empty tokens dropped, "" gives [""]."""
+    if text == "":
+        return [""]
+    parts = text.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet=[" ", "a", "B", "\t", "　", "é"], max_size=12),
+                min_size=1, max_size=40))
+def test_tokens_follow_java_split(spark, texts):
+    from eventlens.operators.chat import tokens
+
+    msgs = spark.createDataFrame(list(enumerate(texts)), "msg_id long, text string")
+    got = {}
+    for r in tokens(msgs).collect():
+        got.setdefault(r.msg_id, []).append((r.pos, r.word))
+    for i, text in enumerate(texts):
+        assert [w for _, w in sorted(got.get(i, []))] == _java_space_split(text)
