@@ -58,3 +58,26 @@ def test_rules_match_python(spark, url_values, ip_values, int_values):
     assert all(got[i] == _ipv4(v) for i, v in enumerate(ip_values))
     got = _column(spark, int_values, strict_int)
     assert all(got[i] == _int32(v) for i, v in enumerate(int_values))
+
+
+def _game_time(y, mo, d, h, mi, s):
+    import datetime as dt
+    try:
+        return dt.datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return None
+
+
+stamps = st.tuples(st.integers(2015, 2017), st.integers(0, 13), st.integers(0, 32),
+                   st.integers(0, 24), st.integers(0, 60), st.integers(0, 60))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(stamps, min_size=1, max_size=40))
+def test_game_time_matches_calendar(spark, values):
+    from eventlens.functions.times import parse_game_time
+
+    texts = [f"{y:04d}年{mo:02d}月{d:02d}日,星期一,{h:02d}:{mi:02d}:{s:02d}"
+             for y, mo, d, h, mi, s in values]
+    got = _column(spark, texts, parse_game_time)
+    assert all(got[i] == _game_time(*v) for i, v in enumerate(values))
