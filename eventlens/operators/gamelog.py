@@ -42,14 +42,14 @@ def parse_columns(lines: DataFrame, line: str = "line") -> tuple[DataFrame, Colu
 
 def parse_game_log(lines: DataFrame) -> DataFrame:
     """Valid lines as typed events: line_id, code, event_time, ip, account."""
-    parsed, valid = parse_columns(lines)
+    parsed, _ = parse_columns(lines)
     return rows_where(parsed.select(*EVENT_COLUMNS, "_valid"), "_valid")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Invalid lines, unchanged, with their line id."""
     parsed, valid = parse_columns(lines)
-    return parsed.where(~valid).select(*REJECT_COLUMNS)
+    return rows_where(parsed.select(*REJECT_COLUMNS, (~valid).alias("_rejected")), "_rejected")
 
 
 def in_time_range(events: DataFrame, start, end, ts: str = "event_time") -> DataFrame:

@@ -59,8 +59,9 @@ def valid_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
+    """Invalid records with their topic, partition and offset."""
     parsed, valid = parse_columns(records)
-    return parsed.where(~valid).select(*REJECT_COLUMNS)
+    return rows_where(parsed.select(*REJECT_COLUMNS, (~valid).alias("_rejected")), "_rejected")
 
 
 def uses_of(items: DataFrame, code: str, item: str) -> DataFrame:

@@ -43,14 +43,15 @@ def parse_columns(lines: DataFrame) -> tuple[DataFrame, Column]:
 
 def parse_station_log(lines: DataFrame, keep_time_text: bool = False) -> DataFrame:
     """Valid lines: line_id, phone, event_time, station_id, flag."""
-    parsed, valid = parse_columns(lines)
+    parsed, _ = parse_columns(lines)
     cols = STATION_COLUMNS + (["time_text"] if keep_time_text else [])
     return rows_where(parsed.select(*cols, "_valid"), "_valid")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Invalid lines, unchanged, with their line id."""
     parsed, valid = parse_columns(lines)
-    return parsed.where(~valid).select(*REJECT_COLUMNS)
+    return rows_where(parsed.select(*REJECT_COLUMNS, (~valid).alias("_rejected")), "_rejected")
 
 
 def _signed_sum(value: Column, name: str) -> list[Column]:
