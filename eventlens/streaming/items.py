@@ -29,6 +29,23 @@ def deduplicated(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame
             .dropDuplicates(items.RECORD_KEY + ["timestamp"]))
 
 
+def watched_uses(records: DataFrame, code: str, item: str, horizon: str = DEDUPE_HORIZON,
+                 event_lateness: str | None = None) -> DataFrame:
+    """Valid records of one code and item, each (topic, partition, offset) once.
+
+    The code and item are checked before deduplication, so its state holds
+    only the watched item's records.  Copies share their append time and
+    event time; the one watermark of the query is on append time (state kept
+    for ``horizon``), or on event time when ``event_lateness`` is given.
+    """
+    uses = items.uses_of(items.valid_records(records, dedupe=False), code, item)
+    if event_lateness:
+        return (uses.withWatermark("event_time", event_lateness)
+                .dropDuplicates(items.RECORD_KEY + ["event_time"]))
+    return (uses.withWatermark("append_time", horizon)
+            .dropDuplicates(items.RECORD_KEY + ["append_time"]))
+
+
 def ingest(records: DataFrame, out: str, checkpoint: str,
            horizon: str = DEDUPE_HORIZON, state_partitions: int | None = None) -> DataFrame:
     """Store valid records typed and invalid ones quarantined, exactly once.
@@ -65,7 +82,8 @@ def decode(records: DataFrame, out: str, checkpoint: str, topics: list[str]) ->
 def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item: str,
                  window_col: str = "event_time", size_s: int = 15, slide_s: int = 10,
                  min_events: int = 3, max_gap_ms: float = 20_000_000,
-                 horizon: str = DEDUPE_HORIZON, state_partitions: int | None = None) -> DataFrame:
+                 horizon: str = DEDUPE_HORIZON, state_partitions: int | None = None,
+                 event_lateness: str | None = None) -> DataFrame:
     """Suspicious bursts per sliding window and player, also kept as key/values.
 
     Window aggregates are emitted in update mode; each batch stores every
@@ -75,9 +93,14 @@ def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item:
     on event time the aggregation state is kept for every window, so records
     of any lateness count; with windows on append time it is dropped once
     the append-time watermark passes the window.
+
+    ``event_lateness`` (for example ``"2 hours"``) bounds the state of
+    event-time windows: records whose event time lags the newest seen by
+    more than that are dropped, and older windows are forgotten.  Leave it
+    unset to count records of any lateness.
     """
-    uses = items.uses_of(items.valid_records(deduplicated(records, horizon), dedupe=False),
-                         code, item)
+    uses = watched_uses(records, code, item, horizon,
+                        event_lateness if window_col == "event_time" else None)
     grouped = (uses.groupBy(items.sliding(window_col, size_s, slide_s).alias("w"), "account")
                .agg(F.count("*").alias("n"), F.min("event_time").alias("_first"),
                     F.max("event_time").alias("_last")))
@@ -113,8 +136,7 @@ def window_use_times(records: DataFrame, out: str, checkpoint: str, code: str, i
     mode; the stored table keeps the latest list of every (window, account),
     and groups under ``min_events`` are left out when it is read.
     """
-    uses = items.uses_of(items.valid_records(deduplicated(records, horizon), dedupe=False),
-                         code, item)
+    uses = watched_uses(records, code, item, horizon)
     grouped = (uses.groupBy(items.sliding("event_time", size_s, slide_s).alias("w"), "account")
                .agg(F.count("*").alias("n"),
                     F.sort_array(F.collect_list("event_time")).alias("times"))

@@ -146,3 +146,12 @@ def test_empty_capture_gives_empty_results(spark, sf001):
     schema = spark.read.parquet(f"{sf001}/chat_stream.parquet").schema
     src = replay_files(spark, folder, "chat_stream-*.parquet", schema)
     assert chat_streams.running_word_counts(src, f"{work}/out", f"{work}/ck").count() == 0
+
+
+def test_bounded_lateness_keeps_results_when_nothing_is_late(spark, sf001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bounded = item_streams.burst_alerts(replay_table(spark, sf001, "item_topic"), f"{work}/out",
+                                        f"{work}/ck", "10", "赤霄古剑",
+                                        event_lateness="3650 days")
+    want = streams.item_burst_alerts_stream(spark, sf001)
+    assert rows_of_spark(bounded) == rows_of_spark(want)
