@@ -32,7 +32,9 @@ def _ship_with_tasks() -> None:
         from pyspark import cloudpickle
     except ImportError:
         return
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    register = getattr(cloudpickle, "register_pickle_by_value", None)
+    if register is not None:
+        register(sys.modules[__name__])
 
 
 _ship_with_tasks()
