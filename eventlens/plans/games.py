@@ -67,6 +67,11 @@ def next_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.next_day_retention(game_events(spark, data_dir))
 
 
+def seven_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's registrations whose player logs in seven days later."""
+    return kpi.retention_after(game_events(spark, data_dir), 7)
+
+
 def returning_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.returning_registrations(game_events(spark, data_dir))
 
@@ -235,3 +240,12 @@ SELECT line_id, account, event_time AS login_time,
          AS seconds
 FROM o WHERE code = '2'
 """
+
+SEVEN_DAY_RETENTION_SQL = GAME_EVENTS_SQL + """
+, reg AS (SELECT account, CAST(event_time AS DATE) AS d FROM ev WHERE code = '1'),
+back AS (SELECT DISTINCT account, CAST(event_time AS DATE) AS d FROM ev WHERE code = '2')
+SELECT reg.d AS cohort_day, COUNT(*) AS registered, COUNT(back.account) AS retained,
+       CAST(COUNT(back.account) AS DOUBLE) / COUNT(*) AS retention
+FROM reg LEFT JOIN back ON back.account = reg.account AND back.d = reg.d + 7
+GROUP BY reg.d
+"""

@@ -8,7 +8,7 @@ import pytest
 
 from eventlens.operators import gamelog, kpi
 from eventlens.plans import games
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, duck, rows_of_spark
 
 CASES = [
     (games.parse_game_log, games.GAME_LOG_PARSE_SQL),
@@ -26,6 +26,7 @@ CASES = [
     (games.event_code_labels, games.EVENT_CODE_LABELS_SQL),
     (games.event_code_counts_sql, games.EVENT_CODE_COUNTS_SQL),
     (games.player_sessions, games.PLAYER_SESSIONS_SQL),
+    (games.seven_day_retention, games.SEVEN_DAY_RETENTION_SQL),
 ]
 
 
@@ -114,3 +115,9 @@ def test_sessions_cross_bucket_boundaries(spark):
         got = {r.line_id: r.seconds for r in
                player_sessions(gamelog.parse_game_log(lines), bucket).collect()}
         assert got == {1: 120, 3: None, 4: 10, 6: None}
+
+
+def test_next_day_form_agrees_with_the_window_form(spark, sf001):
+    events = games.game_events(spark, sf001)
+    assert rows_of_spark(kpi.retention_after(events, 1)) == rows_of_spark(
+        kpi.next_day_retention(events))
