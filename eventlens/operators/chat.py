@@ -44,3 +44,19 @@ def channel_day_grid(messages: DataFrame, first_day: dt.date, last_day: dt.date)
                     .alias("day")))
     return (grid.join(counts, ["channel", "day"], "left")
             .select("channel", "day", F.coalesce("messages", F.lit(0)).alias("messages")))
+
+
+def repeated_texts(messages: DataFrame, min_senders: int = 2, bucket: str = "hour") -> DataFrame:
+    """(hour, text, senders, messages): identical texts sent by several players.
+
+    Texts are compared verbatim within each UTC ``bucket`` of ``sent_at``;
+    blank texts are left out.  Distinct senders are counted after a partial
+    aggregate on (bucket, text, sender), so a text pasted by thousands of
+    players is combined before the shuffle.
+    """
+    rows = (messages.where(F.length(F.trim("text")) > 0)
+            .select(F.date_trunc(bucket, "sent_at").alias("hour"), "text", "sender"))
+    per_sender = rows.groupBy("hour", "text", "sender").agg(F.count("*").alias("n"))
+    return (per_sender.groupBy("hour", "text")
+            .agg(F.count("*").alias("senders"), F.sum("n").alias("messages"))
+            .where(F.col("senders") >= min_senders))

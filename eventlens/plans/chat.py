@@ -35,6 +35,11 @@ def chat_channel_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.channel_day_grid(messages(spark, data_dir), GRID_FIRST_DAY, GRID_LAST_DAY)
 
 
+def chat_spam_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts repeated verbatim by two or more senders within one hour."""
+    return chat.repeated_texts(messages(spark, data_dir))
+
+
 # DuckDB statements over the raw tables, used to test the jobs above.
 # Tokens follow Java's split on " ": trailing empty tokens dropped, an empty
 # text gives one empty token, a text of spaces gives none.
@@ -58,3 +63,10 @@ c AS (SELECT channel, CAST(timezone('UTC', sent_at) AS DATE) AS day, COUNT(*) AS
 SELECT ch.channel, days.day, COALESCE(c.n, 0) AS messages
 FROM ch CROSS JOIN days LEFT JOIN c ON c.channel = ch.channel AND c.day = days.day
 """
+
+CHAT_SPAM_TEXTS_SQL = """
+SELECT date_trunc('hour', timezone('UTC', sent_at)) AS hour, text,
+       COUNT(DISTINCT sender) AS senders, COUNT(*) AS messages
+FROM chat_stream WHERE length(trim(text, ' ')) > 0
+GROUP BY 1, 2 HAVING COUNT(DISTINCT sender) >= 2
+"""

@@ -21,6 +21,7 @@ CASES = [
     (chat_jobs.chat_tokens, chat_jobs.CHAT_TOKENS_SQL),
     (chat_jobs.word_count, chat_jobs.WORD_COUNT_SQL),
     (chat_jobs.chat_channel_day_grid, chat_jobs.CHAT_CHANNEL_DAY_GRID_SQL),
+    (chat_jobs.chat_spam_texts, chat_jobs.CHAT_SPAM_TEXTS_SQL),
     (overview.raw_line_counts, overview.RAW_LINE_COUNTS_SQL),
     (overview.player_daily_summary, overview.PLAYER_DAILY_SUMMARY_SQL),
 ]
