@@ -14,7 +14,7 @@ joined after the sum, on one row per (phone, station).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.fields import field, parse_split, rows_where
@@ -89,3 +89,50 @@ def top_stations(dwell_rows: DataFrame, k: int = 2) -> DataFrame:
     balanced = dwell_rows.where(F.col("balanced"))
     order = [F.col("dwell_s").desc(), F.col("station_id").asc()]
     return top_k_per_group(balanced, ["phone"], order, k)
+
+
+def visits(stations: DataFrame, bucket: str = "day") -> DataFrame:
+    """(phone, station_id, enter_time, leave_time): enters closed by the next line.
+
+    For each (phone, station) the lines are ordered by time (then line id);
+    an enter whose next line is a leave is a visit.  Lines are ordered within
+    (phone, station, ``bucket``) and only a bucket's last line looks at the
+    next bucket, through one row per bucket, so a busy pair never becomes a
+    single task.
+    """
+    keys = ["phone", "station_id"]
+    lines = stations.select(*keys, "line_id", "event_time",
+                            (F.col("flag") == ENTER).alias("enter"),
+                            F.date_trunc(bucket, "event_time").alias("bucket"))
+    w = Window.partitionBy(*keys, "bucket").orderBy("event_time", "line_id")
+    ordered = (lines.withColumn("next_enter", F.lead("enter").over(w))
+               .withColumn("next_time", F.lead("event_time").over(w))
+               .withColumn("is_last", F.lead("line_id").over(w).isNull()))
+    firsts = (lines.groupBy(*keys, "bucket")
+              .agg(F.min_by(F.struct("enter", "event_time"),
+                            F.struct("event_time", "line_id")).alias("first")))
+    following = firsts.select(*keys, "bucket", F.lead("first").over(
+        Window.partitionBy(*keys).orderBy("bucket")).alias("following"))
+    enters = ordered.where(F.col("enter"))
+    inner = enters.where(~F.col("is_last")).select(*keys, "event_time", "next_enter", "next_time")
+    edge = (enters.where(F.col("is_last")).join(following, [*keys, "bucket"], "left")
+            .select(*keys, "event_time", F.col("following.enter").alias("next_enter"),
+                    F.col("following.event_time").alias("next_time")))
+    return (inner.unionByName(edge).where(~F.col("next_enter"))
+            .select(*keys, F.col("event_time").alias("enter_time"),
+                    F.col("next_time").alias("leave_time")))
+
+
+def hourly_presence(visit_rows: DataFrame) -> DataFrame:
+    """(station_id, hour, phones): distinct phones present in each clock hour.
+
+    Each visit is listed under every hour it touches; a visit's hours are
+    bounded by its own length, and the distinct count is partial per task.
+    """
+    hours = visit_rows.select(
+        "station_id", "phone",
+        F.explode(F.sequence(F.date_trunc("hour", "enter_time"),
+                             F.date_trunc("hour", "leave_time"),
+                             F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    return (hours.distinct().groupBy("station_id", "hour")
+            .agg(F.count("*").alias("phones")))

@@ -48,6 +48,11 @@ def dwell_with_coords(spark: SparkSession, data_dir: str) -> DataFrame:
                                       base_stations(spark, data_dir))
 
 
+def station_hourly_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct phones present at each base station per clock hour."""
+    return mobility.hourly_presence(mobility.visits(stations(spark, data_dir)))
+
+
 def _store_with_text(spark: SparkSession, df: DataFrame, name: str,
                      columns: list[str]) -> DataFrame:
     """Save ``df`` as a table and as tuple-form text lines beside it."""
@@ -121,3 +126,19 @@ SELECT phone, station_id, dwell_s, lon, lat, rank FROM (
               AS INTEGER) AS rank
   FROM d JOIN base_stations b ON b.station_id = d.station_id WHERE balanced) WHERE rank <= 2
 """
+
+STATION_HOURLY_PRESENCE_SQL = STATION_LOG_PARSE_SQL + """
+, o AS (
+  SELECT phone, station_id, flag, event_time,
+         lead(flag) OVER (PARTITION BY phone, station_id ORDER BY event_time, line_id) AS next_flag,
+         lead(event_time) OVER (PARTITION BY phone, station_id ORDER BY event_time, line_id)
+           AS next_time
+  FROM v),
+vis AS (SELECT phone, station_id, event_time AS enter_time, next_time AS leave_time FROM o
+        WHERE flag = '1' AND next_flag IS NOT NULL AND next_flag <> '1'),
+h AS (SELECT DISTINCT station_id, phone,
+             unnest(generate_series(date_trunc('hour', enter_time), date_trunc('hour', leave_time),
+                                    INTERVAL 1 HOUR)) AS hour
+      FROM vis)
+SELECT station_id, hour, COUNT(*) AS phones FROM h GROUP BY 1, 2
+"""

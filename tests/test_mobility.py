@@ -17,6 +17,7 @@ CASES = [
     (jobs.user_top_stations, jobs.USER_TOP_STATIONS_SQL),
     (jobs.dwell_with_coords, jobs.DWELL_WITH_COORDS_SQL),
     (jobs.user_top_stations_with_coords, jobs.USER_TOP_STATIONS_WITH_COORDS_SQL),
+    (jobs.station_hourly_presence, jobs.STATION_HOURLY_PRESENCE_SQL),
 ]
 
 
