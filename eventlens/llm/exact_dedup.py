@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from eventlens.llm import fusefilter
 from eventlens.llm.common import keep_one, screened, stored
@@ -33,14 +34,14 @@ class Snapshot(NamedTuple):
     buckets: int
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
     """SHA-256 of each text with A-Z in lower case; null counts as empty."""
     return pa.array([hashlib.sha256(x.as_buffer().to_pybytes().lower() if x.is_valid else b"")
                      .digest() for x in texts], pa.binary())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def lowered(texts: pa.Array) -> pa.Array:
     """The UTF-8 bytes of each text with A-Z in lower case."""
     return pa.array([x.as_buffer().to_pybytes().lower() if x.is_valid else b"" for x in texts],

@@ -7,14 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import exact_dedup, mixing, pieces, simhash, toxicity
+from eventlens.llm import (exact_dedup, language, mixing, passages, personal_data, pieces,
+                           quality_rules, simhash, toxicity, url_rules)
 from eventlens.llm.common import fold
 from eventlens.sources.tables import read_table
 
-# Every fifth document is held out when models learn from labels.
+# One fold of the documents is held out when models learn from labels.
 FOLDS = 5
+QUALITY_FOLDS = 3
 MAX_REPEATS = 2.0
 SHINGLE_WORDS, NEAR_BITS = 4, 4
+URL_RULES = [
+    url_rules.Given("allow", "org", "/"),
+    url_rules.Given("block", "example.org", "/es/"),
+    url_rules.Given("block", "example.org", "/en/1"),
+    url_rules.Given("allow", "com", "/fr/"),
+    url_rules.Given("block", "com", "/de/"),
+]
 
 
 def piece_model(spark: SparkSession, folder: str | None = None) -> bytes:
@@ -59,3 +68,42 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", F.coalesce(fold("doc_id", FOLDS) == 0, F.lit(False)).alias("held_out"),
                          model.score_column(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_rules_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts and the learned decision list's verdict on every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.judged(docs, quality_rules.fit(docs, read_table(spark, data_dir, "labels")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    rest = fold("doc_id", QUALITY_FOLDS)
+    model = passages.fit(docs, read_table(spark, data_dir, "labels"), rest != 1)
+    scored = docs.select("doc_id", F.coalesce(rest == 1, F.lit(False)).alias("held_out"),
+                         model.score_column(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    rest = fold("doc_id", FOLDS)
+    found = docs.select("doc_id", F.coalesce(rest == 0, F.lit(False)).alias("held_out"),
+                        language.fit(docs, rest != 0).predict_column(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    return url_rules.judged(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS],
+        F.sha2(personal_data.span_list(with_found=False), 256).alias("base_sha256"),
+        personal_data.span_list(with_found=True).alias("spans"))
