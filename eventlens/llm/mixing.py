@@ -92,16 +92,15 @@ def spending(rows: DataFrame, target_entropy: float | None = None,
     ``budget_tokens`` the budget is the least that reads every source in full.
     """
     sources = rows.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-    total = sources.agg(F.sum("tokens").alias("total"))
-    shares = stored(sources.join(F.broadcast(total)).select(
-        "source", "tokens", (F.col("tokens") / F.col("total")).alias("share")), "shares")
+    sources = stored(sources, "sources")
+    total = sources.agg(F.sum("tokens")).first()[0]
+    shares = sources.withColumn("share", F.col("tokens") / F.lit(total))
     exponent = find_exponent(shares, target_entropy, max_repeats)
     weighted = shares.withColumn("power", F.exp(exponent * F.log("share")))
-    sums = weighted.agg(F.sum("power").alias("powers"),
-                        F.max(F.col("tokens") / F.col("power")).alias("scale"))
-    scale = F.col("scale") if budget_tokens is None else F.lit(budget_tokens) / F.col("powers")
-    ratio = F.col("power") * scale / F.col("tokens")
-    plan = (weighted.join(F.broadcast(sums)).withColumn("ratio", ratio)
+    powers, scale = weighted.agg(F.sum("power"), F.max(F.col("tokens") / F.col("power"))).first()
+    if budget_tokens is not None and powers:
+        scale = budget_tokens / powers
+    plan = (weighted.withColumn("ratio", F.col("power") * F.lit(scale) / F.col("tokens"))
             .withColumn("passes", F.floor(F.col("ratio") + 1e-9))
             .select("source", "passes", F.greatest(F.lit(0), (F.col("ratio") - F.col("passes"))
                                                    * F.col("tokens")).alias("left"),
