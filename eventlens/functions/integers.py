@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ def _col(c: Column | str) -> Column:
 def space_tokens(text: Column | str) -> Column:
     """Array of the tokens of ``text`` (null text gives null)."""
     c = _col(text)
-    stripped = F.regexp_replace(c, " +$", "")
+    stripped = F.rtrim(c)
     only_spaces = (F.length(c) > 0) & (F.length(stripped) == 0)
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(
         F.split(stripped, " ", -1))

@@ -141,11 +141,26 @@ def totals(items: DataFrame) -> DataFrame:
                  F.sum("gold").alias("gold")))
 
 
-def alert_key_values(alerts: DataFrame) -> DataFrame:
+def economy_daily(records: DataFrame, bought: str = "12", recycled: str = "6") -> DataFrame:
+    """(day, item, bought, gold_spent, recycled, gold_recycled) from item records.
+
+    ``day`` is the UTC date of the event, however late its record came.
+    """
+    total = lambda column, code: F.coalesce(F.sum(F.when(F.col("code") == code, F.col(column).cast("bigint"))),
+                                            F.lit(0))
+    return (records.where(F.col("code").isin(bought, recycled))
+            .groupBy(F.to_date("event_time").alias("day"), "item")
+            .agg(total("quantity", bought).alias("bought"), total("gold", bought).alias("gold_spent"),
+                 total("quantity", recycled).alias("recycled"),
+                 total("gold", recycled).alias("gold_recycled")))
+
+
+def alert_key_values(alerts: DataFrame, stands: Column) -> DataFrame:
     """(key, value) for a key/value store: ``account_<window end ms>`` and gap in s.
 
+    The value is null, which removes the key, where an alert no longer ``stands``.
     Keying on the window end makes a replayed batch overwrite its own keys.
     """
     return alerts.select(
         F.concat_ws("_", F.col("account"), epoch_millis("window_end").cast("string")).alias("key"),
-        (F.col("gap_ms") / 1000).cast("string").alias("value"))
+        F.when(stands, (F.col("gap_ms") / 1000).cast("string")).alias("value"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.fields import field, parse_split, rows_where
+from eventlens.functions.times import parse_compact_time, report_day
 from eventlens.functions.urls import url_host
 from eventlens.operators.ranking import top_k_per_group, top_n
 
@@ -81,3 +82,21 @@ def host_traffic_summary(hits: DataFrame) -> DataFrame:
     """
     return (host_hits(hits).groupBy("host")
             .agg(F.count("*").alias("urls"), F.sum("hits").alias("hits")))
+
+
+def host_error_rates(lines: DataFrame) -> DataFrame:
+    """(host, day, requests, errors, error_rate) of lines with a host and a real time.
+
+    An error is a status of exactly three digits that starts with 4 or 5.
+    """
+    def build(parts):
+        return F.struct(url_host(field(parts, 1)).alias("host"),
+                        report_day(parse_compact_time(field(parts, 0))).alias("day"),
+                        F.coalesce(field(parts, 3).rlike(r"^[45][0-9]{2}\z"), F.lit(False)).alias("error"))
+
+    parsed = parse_split(lines, "line", "\t", build, [])
+    rows = rows_where(parsed.withColumn("_valid", F.col("host").isNotNull() & F.col("day").isNotNull()),
+                      "_valid")
+    counts = rows.groupBy("host", "day").agg(F.count("*").alias("requests"),
+                                             F.count_if("error").alias("errors"))
+    return counts.withColumn("error_rate", F.col("errors") / F.col("requests"))

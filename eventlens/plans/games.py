@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import gamelog, kpi, sessions
-from eventlens.operators.dimensions import bounded_broadcast
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import read_accepted, read_rejected, save_durably, write_quarantined
 from eventlens.sources.tables import read_table
@@ -36,8 +35,8 @@ def parse_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = new_work_dir(spark, "game_log_parse")
     parsed, valid = gamelog.parse_columns(read_table(spark, data_dir, "game_log"))
-    write_quarantined(parsed, valid, gamelog.EVENT_COLUMNS, gamelog.REJECT_COLUMNS, path)
-    return read_accepted(spark, path, gamelog.EVENT_COLUMNS)
+    schema = write_quarantined(parsed, valid, gamelog.EVENT_COLUMNS, gamelog.REJECT_COLUMNS, path)
+    return read_accepted(spark, path, gamelog.EVENT_COLUMNS, schema)
 
 
 def game_log_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +104,7 @@ def event_report_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    codes = bounded_broadcast(read_table(spark, data_dir, "event_codes"))
+    codes = read_table(spark, data_dir, "event_codes")
     return gamelog.label_codes(game_events(spark, data_dir), codes).select(
         "line_id", "code", "name", "label")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import mobility
-from eventlens.operators.dimensions import bounded_broadcast
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import (read_accepted, save_durably, write_quarantined,
                                    write_text_lines)
@@ -24,15 +23,15 @@ def stations(spark: SparkSession, data_dir: str, keep_time_text: bool = False) -
 
 
 def base_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_broadcast(read_table(spark, data_dir, "base_stations"))
+    return read_table(spark, data_dir, "base_stations")
 
 
 def station_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the log, storing typed rows and quarantined lines in one pass."""
     path = new_work_dir(spark, "station_log_parse")
     parsed, valid = mobility.parse_columns(station_lines(spark, data_dir))
-    write_quarantined(parsed, valid, mobility.STATION_COLUMNS, mobility.REJECT_COLUMNS, path)
-    return read_accepted(spark, path, mobility.STATION_COLUMNS)
+    schema = write_quarantined(parsed, valid, mobility.STATION_COLUMNS, mobility.REJECT_COLUMNS, path)
+    return read_accepted(spark, path, mobility.STATION_COLUMNS, schema)
 
 
 def station_dwell(spark: SparkSession, data_dir: str) -> DataFrame:

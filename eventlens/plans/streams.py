@@ -57,6 +57,14 @@ def item_burst_alerts_arrival_windows(spark: SparkSession, data_dir: str) -> Dat
         state_partitions=_state_partitions(spark))
 
 
+def item_use_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's use times of the watched item per window of arrival."""
+    out, ckpt = _work(spark, "item_use_times")
+    return item_streams.window_use_times(
+        replay_table(spark, data_dir, "item_topic"), out, ckpt, BURST_CODE, BURST_ITEM, WINDOW_S,
+        SLIDE_S, MIN_EVENTS, window_col="append_time", state_partitions=_state_partitions(spark))
+
+
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "stream_batch_word_count")
     return chat_streams.batch_word_counts(replay_table(spark, data_dir, "chat_stream"), out, ckpt)

@@ -74,6 +74,11 @@ def top_urls_host_folders(spark: SparkSession, data_dir: str) -> DataFrame:
             .parquet(path).select("host", "url", "hits", "rank"))
 
 
+def host_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of requests answered with an error, per host and day."""
+    return web.host_error_rates(access_lines(spark, data_dir))
+
+
 def map_partition_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client family of every request, classified with one setup per partition."""
     return agents.agent_families(access_lines(spark, data_dir))
@@ -145,3 +150,17 @@ SELECT CASE WHEN agent IS NULL OR agent = '-' THEN NULL
        COUNT(*) AS requests
 FROM g GROUP BY 1
 """
+
+HOST_ERROR_RATES_SQL = """
+WITH u AS (SELECT string_split(line, chr(9)) AS f FROM web_access),
+r AS (
+  SELECT CASE WHEN strpos(f[2], '://') > 0
+              THEN regexp_extract(f[2][strpos(f[2], '://') + 3:], '^[^:/?#]*') END AS host,
+         try_strptime(CASE WHEN regexp_matches(f[1], '^[0-9]{14}$') THEN f[1] END,
+                      '%Y%m%d%H%M%S') AS t,
+         COALESCE(regexp_matches(f[4], '^[45][0-9][0-9]$'), false) AS error
+  FROM u)
+SELECT host, CAST(t AS DATE) AS day, COUNT(*) AS requests, COUNT(*) FILTER (error) AS errors,
+       COUNT(*) FILTER (error) / COUNT(*) AS error_rate
+FROM r WHERE host IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2
+"""

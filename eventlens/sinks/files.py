@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -31,14 +32,18 @@ def with_status(df: DataFrame, valid: Column, typed: list[str], raw: list[str])
 
 
 def write_quarantined(df: DataFrame, valid: Column, typed: list[str], raw: list[str],
-                      path: str) -> None:
-    """Write accepted and rejected rows in one pass, partitioned by status."""
-    with_status(df, valid, typed, raw).write.mode("errorifexists").partitionBy(
-        "status").parquet(path)
+                      path: str) -> StructType:
+    """Write accepted and rejected rows in one pass, partitioned by status.
+
+    Returns the stored table's schema, with which an empty one can be read.
+    """
+    rows = with_status(df, valid, typed, raw)
+    rows.write.mode("errorifexists").partitionBy("status").parquet(path)
+    return rows.schema
 
 
-def read_accepted(spark: SparkSession, path: str, typed: list[str]) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("status") == ACCEPTED).select(*typed)
+def read_accepted(spark: SparkSession, path: str, typed: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).where(F.col("status") == ACCEPTED).select(*typed)
 
 
 def read_rejected(spark: SparkSession, path: str, raw: list[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 ``write_with_client`` sends (key, value) rows to an external store with one
 client per partition, created on the executor by ``client_factory``; the
-client needs ``set(key, value)`` and may have ``close()``.  ``set`` overwrites,
-so a replayed batch leaves the store as it was.
+client needs ``set(key, value)`` and ``delete(key)`` and may have ``close()``.  A null
+value removes its key.  Both overwrite, so a replayed batch leaves the store as
+it was.
 
 ``KeyValueTable`` keeps the same semantics in files: each batch's pairs are
 stored under the batch id and the store's content is the latest value of
@@ -26,7 +27,10 @@ def write_with_client(pairs: DataFrame, client_factory: Callable[[], object]) ->
         client = client_factory()
         try:
             for row in rows:
-                client.set(row["key"], row["value"])
+                if row["value"] is None:
+                    client.delete(row["key"])
+                else:
+                    client.set(row["key"], row["value"])
         finally:
             close = getattr(client, "close", None)
             if close:
@@ -46,7 +50,8 @@ def redis_client_factory(host: str = "localhost", port: int = 6379, db: int = 0)
 
 
 class KeyValueTable(BatchFolders):
-    """A key/value store kept as files: latest value per key wins."""
+    """A key/value store kept as files: latest value per key wins, null removes."""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_latest(spark, self.path, ["key"], "key string, value string")
+        latest = read_latest(spark, self.path, ["key"], "key string, value string")
+        return latest.where("value is not null")

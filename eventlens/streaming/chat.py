@@ -57,17 +57,20 @@ def running_word_counts(messages: DataFrame, out: str, checkpoint: str,
 
 def sliding_word_counts(messages: DataFrame, out: str, checkpoint: str, size_s: int = 15,
                         slide_s: int = 10, max_delay: str = "10 minutes",
-                        state_partitions: int | None = None) -> DataFrame:
+                        state_partitions: int | None = None,
+                        forget_after: str | None = None) -> DataFrame:
     """(window_start, window_end, word, n) on message time.
 
     Messages that arrived more than ``max_delay`` after they were sent are
-    left out; every other message counts however out of order it is.  The
-    watermark trails the newest send time by the same delay, so it only
-    discards state of windows no admitted message can reach.
+    left out; every other message counts however out of order it is read.
+    State is kept for every window, unless ``forget_after`` gives a time after
+    which windows are closed and messages for them dropped.
     """
     admitted = messages.where(
         F.col("received_at") <= F.col("sent_at") + F.expr(f"INTERVAL {max_delay}"))
-    counts = (admitted.withWatermark("sent_at", max_delay)
+    if forget_after:
+        admitted = admitted.withWatermark("sent_at", forget_after)
+    counts = (admitted
               .select(sliding("sent_at", size_s, slide_s).alias("w"),
                       F.explode(space_tokens("text")).alias("word"))
               .groupBy("w", "word").agg(F.count("*").alias("n"))

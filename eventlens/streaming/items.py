@@ -1,53 +1,58 @@
 """Item-use topic streams: exactly-once ingest, decoding and burst alerts.
 
 Redelivered records share (topic, partition, offset) and their append time.
-Deduplication keys on those four columns under a watermark on the append
-time, so its state covers only ``dedupe_horizon`` of appends instead of the
-whole topic history.  Watermarks never look at event time here, so records
-whose event happened long before their append still count.
+By default every record counts however late or out of order it comes, so the
+deduplication state keeps all keys; run such streams with the RocksDB state
+store.  A ``horizon`` bounds that state to the newest appends and, as any
+watermark does, drops records that are older than it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators import items
 from eventlens.sinks.files import ACCEPTED, REJECTED, with_status
-from eventlens.sinks.keyvalue import KeyValueTable
+from eventlens.sinks.keyvalue import KeyValueTable, write_with_client
 from eventlens.streaming.sinks import BatchFolders, read_batches, read_latest, run_available
 from eventlens.streaming.sources import decode_records, subscribed
 
-DEDUPE_HORIZON = "1 day"
 ALERT_SCHEMA = ("window_start timestamp, window_end timestamp, account string, n bigint, "
                 "gap_ms double")
 
 
-def deduplicated(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Each (topic, partition, offset) once within ``horizon`` of append time."""
-    return (records.withWatermark("timestamp", horizon)
-            .dropDuplicates(items.RECORD_KEY + ["timestamp"]))
+def deduplicated(records: DataFrame, horizon: str | None = None,
+                 append_time: str = "timestamp") -> DataFrame:
+    """Each (topic, partition, offset) once.
+
+    With a ``horizon`` records appended that much before the newest are dropped.
+    """
+    if horizon is None:
+        return records.dropDuplicates(items.RECORD_KEY)
+    return (records.withWatermark(append_time, horizon)
+            .dropDuplicates(items.RECORD_KEY + [append_time]))
 
 
-def watched_uses(records: DataFrame, code: str, item: str, horizon: str = DEDUPE_HORIZON,
+def watched_uses(records: DataFrame, code: str, item: str, horizon: str | None = None,
                  event_lateness: str | None = None) -> DataFrame:
     """Valid records of one code and item, each (topic, partition, offset) once.
 
     The code and item are checked before deduplication, so its state holds
-    only the watched item's records.  Copies share their append time and
-    event time; the one watermark of the query is on append time (state kept
-    for ``horizon``), or on event time when ``event_lateness`` is given.
+    only the watched item's records.  Nothing is dropped as late unless a
+    ``horizon`` on append time or an ``event_lateness`` is given.
     """
     uses = items.uses_of(items.valid_records(records, dedupe=False), code, item)
     if event_lateness:
         return (uses.withWatermark("event_time", event_lateness)
                 .dropDuplicates(items.RECORD_KEY + ["event_time"]))
-    return (uses.withWatermark("append_time", horizon)
-            .dropDuplicates(items.RECORD_KEY + ["append_time"]))
+    return deduplicated(uses, horizon, "append_time")
 
 
 def ingest(records: DataFrame, out: str, checkpoint: str,
-           horizon: str = DEDUPE_HORIZON, state_partitions: int | None = None) -> DataFrame:
+           horizon: str | None = None, state_partitions: int | None = None) -> DataFrame:
     """Store valid records typed and invalid ones quarantined, exactly once.
 
     Each micro-batch writes both sides into its own folder, replaced if the
@@ -59,11 +64,12 @@ def ingest(records: DataFrame, out: str, checkpoint: str,
     rows = with_status(parsed, valid, items.ITEM_COLUMNS, items.REJECT_COLUMNS)
     run_available(rows.writeStream.foreachBatch(store), checkpoint,
                   state_partitions=state_partitions)
-    return ingested(records.sparkSession, out)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return ingested(records.sparkSession, out, schema)
 
 
-def ingested(spark, out: str) -> DataFrame:
-    return (read_batches(spark, out).where(F.col("status") == ACCEPTED)
+def ingested(spark, out: str, schema: str | None = None) -> DataFrame:
+    return (read_batches(spark, out, schema).where(F.col("status") == ACCEPTED)
             .select(*items.ITEM_COLUMNS))
 
 
@@ -82,17 +88,17 @@ def decode(records: DataFrame, out: str, checkpoint: str, topics: list[str]) ->
 def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item: str,
                  window_col: str = "event_time", size_s: int = 15, slide_s: int = 10,
                  min_events: int = 3, max_gap_ms: float = 20_000_000,
-                 horizon: str = DEDUPE_HORIZON, state_partitions: int | None = None,
-                 event_lateness: str | None = None) -> DataFrame:
+                 horizon: str | None = None, state_partitions: int | None = None,
+                 event_lateness: str | None = None,
+                 client_factory: Callable[[], object] | None = None) -> DataFrame:
     """Suspicious bursts per sliding window and player, also kept as key/values.
 
     Window aggregates are emitted in update mode; each batch stores every
     changed (window, account) aggregate and writes the qualifying ones to the
-    key/value table under ``account_<window end ms>``.  The result is the
-    latest aggregate of each key that passes both thresholds.  With windows
-    on event time the aggregation state is kept for every window, so records
-    of any lateness count; with windows on append time it is dropped once
-    the append-time watermark passes the window.
+    key/value table under ``account_<window end ms>``, from which it removes
+    those that no longer qualify.  The result is the latest aggregate of each
+    key that passes both thresholds.  ``client_factory`` sends the same
+    changes to an outside store as well.
 
     ``event_lateness`` (for example ``"2 hours"``) bounds the state of
     event-time windows: records whose event time lags the newest seen by
@@ -110,25 +116,28 @@ def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item:
     aggregates = BatchFolders(f"{out}/aggregates")
     store = KeyValueTable(f"{out}/alerts_kv")
 
-    def qualifying(batch: DataFrame) -> DataFrame:
-        return batch.where((F.col("n") >= min_events) & (F.col("gap_ms") < max_gap_ms))
+    enough, close = F.col("n") >= min_events, F.col("gap_ms") < max_gap_ms
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         aggregates(batch, batch_id)
-        store(items.alert_key_values(qualifying(batch)), batch_id)
+        # Uses only ever join a window, so an alert is withdrawn by its gap.
+        changes = items.alert_key_values(batch.where(enough), close)
+        store(changes, batch_id)
+        if client_factory:
+            write_with_client(changes, client_factory)
         batch.unpersist()
 
     run_available(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint,
                   state_partitions=state_partitions)
     latest = read_latest(records.sparkSession, f"{out}/aggregates",
                          ["window_start", "account"], ALERT_SCHEMA)
-    return qualifying(latest)
+    return latest.where(enough & close)
 
 
 def window_use_times(records: DataFrame, out: str, checkpoint: str, code: str, item: str,
                      size_s: int = 15, slide_s: int = 10, min_events: int = 3,
-                     horizon: str = DEDUPE_HORIZON,
+                     horizon: str | None = None, window_col: str = "event_time",
                      state_partitions: int | None = None) -> DataFrame:
     """Each player's use times of ``item`` per sliding window, from the stream.
 
@@ -137,7 +146,7 @@ def window_use_times(records: DataFrame, out: str, checkpoint: str, code: str, i
     and groups under ``min_events`` are left out when it is read.
     """
     uses = watched_uses(records, code, item, horizon)
-    grouped = (uses.groupBy(items.sliding("event_time", size_s, slide_s).alias("w"), "account")
+    grouped = (uses.groupBy(items.sliding(window_col, size_s, slide_s).alias("w"), "account")
                .agg(F.count("*").alias("n"),
                     F.sort_array(F.collect_list("event_time")).alias("times"))
                .select(F.col("w.start").alias("window_start"),

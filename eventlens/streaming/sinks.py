@@ -78,35 +78,47 @@ def sum_partials(spark: SparkSession, path: str, keys: Sequence[str], value: str
     return rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
-                  processing_time: str | None = None,
-                  state_partitions: int | None = None) -> StreamingQuery:
-    """Start ``writer`` on ``checkpoint`` and process all data available now.
+def start_stream(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
+                 processing_time: str = "5 seconds",
+                 state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer`` on ``checkpoint`` and return the running query.
+
+    It goes on until it is stopped; a later start with the same checkpoint
+    resumes there.  ``state_partitions`` sets the number of state partitions
+    of a query's first run; a checkpoint keeps that number for good.
+    """
+    return _start(writer.trigger(processingTime=processing_time), checkpoint, path, state_partitions)
 
-    With ``processing_time`` the query runs on that trigger and is stopped
-    once everything available has been processed; otherwise it uses the
-    available-now trigger and ends by itself.  A later call with the same
-    checkpoint resumes where this one stopped.
 
-    ``state_partitions`` sets the number of state partitions of a query's
-    first run (the session's shuffle partitions while it runs); a checkpoint
-    keeps that number for good, and later runs use the stored value.
-    """
+def _start(writer: DataStreamWriter, checkpoint: str, path: str | None,
+           state_partitions: int | None) -> StreamingQuery:
+    # A query copies the session's settings when it starts, so the number of
+    # partitions is set for that moment only.
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     if state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
-        writer = writer.option("checkpointLocation", checkpoint)
-        if processing_time:
-            query = writer.trigger(processingTime=processing_time).start(path)
-            query.processAllAvailable()
-            query.stop()
-        else:
-            query = writer.trigger(availableNow=True).start(path)
-            query.awaitTermination()
+        return writer.option("checkpointLocation", checkpoint).start(path)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
+                  processing_time: str | None = None,
+                  state_partitions: int | None = None) -> StreamingQuery:
+    """Process all data available now and end; see ``start_stream``.
+
+    With ``processing_time`` the query runs on that trigger and is stopped
+    once everything available has been processed.
+    """
+    if processing_time:
+        query = start_stream(writer, checkpoint, path, processing_time, state_partitions)
+        query.processAllAvailable()
+        query.stop()
+    else:
+        query = _start(writer.trigger(availableNow=True), checkpoint, path, state_partitions)
+        query.awaitTermination()
     if query.exception():
         raise query.exception()
     return query

@@ -13,6 +13,7 @@ from eventlens.plans import overview
 from tests.compare import assert_same_rows, duck
 
 CASES = [
+    (item_jobs.item_economy_daily, item_jobs.ITEM_ECONOMY_DAILY_SQL),
     (item_jobs.item_uses_of_type_and_item, item_jobs.ITEM_USES_OF_TYPE_AND_ITEM_SQL),
     (item_jobs.item_use_mean_gap, item_jobs.ITEM_USE_MEAN_GAP_SQL),
     (item_jobs.item_window_use_times, item_jobs.ITEM_WINDOW_USE_TIMES_SQL),

@@ -1,4 +1,4 @@
-"""Station log jobs against DuckDB statements and the recorded dwell figures."""
+"""Station log jobs against DuckDB statements and hand-worked dwell figures."""
 
 from __future__ import annotations
 
@@ -28,55 +28,54 @@ def test_matches_duckdb(spark, request, which, job, sql):
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 
 
-# Two subscribers' visits on one day at three stations, with the packed
-# figures older reports recorded for them.
+# Visits invented for the tests.  The packed figure is the difference of the
+# time fields read as numbers: 101500 - 093000 = 8500 for the first visit.
 VISITS = [
-    ("u1", "st1", "0824", "1700"), ("u1", "st2", "0751", "0813"), ("u1", "st2", "1750", "2200"),
-    ("u1", "st3", "0812", "0819"), ("u1", "st3", "1710", "1716"),
-    ("u2", "st1", "0825", "1800"), ("u2", "st2", "0750", "0810"), ("u2", "st2", "1820", "2300"),
-    ("u2", "st3", "0811", "0820"), ("u2", "st3", "1805", "1815"),
+    ("p7", "north", "0930", "1015"), ("p7", "north", "1400", "1520"), ("p7", "pier", "1105", "1240"),
+    ("p7", "mill", "1300", "1310"), ("p8", "pier", "0600", "0905"), ("p8", "mill", "1210", "1345"),
+    ("p8", "north", "1500", "1501"),
 ]
 
 
 def _log(spark, extra=()):
     rows = []
     for user, st, enter, leave in VISITS:
-        rows.append(f"{user},20160327{enter}00,{st},1")
-        rows.append(f"{user},20160327{leave}00,{st},0")
+        rows.append(f"{user},20160311{enter}00,{st},1")
+        rows.append(f"{user},20160311{leave}00,{st},0")
     rows.extend(extra)
     return spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
 
 
-def test_recorded_packed_and_real_dwell(spark):
+def test_packed_and_real_dwell(spark):
     stations = mobility.parse_station_log(_log(spark), keep_time_text=True)
     packed = {(r.phone, r.station_id): r.dwell_packed
               for r in mobility.dwell_packed(stations).collect()}
-    assert packed[("u1", "st1")] == 87600 and packed[("u1", "st2")] == 51200
-    assert packed[("u2", "st1")] == 97500 and packed[("u2", "st2")] == 54000
+    assert packed[("p7", "north")] == 8500 + 12000 and packed[("p7", "pier")] == 13500
+    assert packed[("p8", "pier")] == 30500 and packed[("p8", "north")] == 100
     real = {(r.phone, r.station_id): r.dwell_s for r in mobility.dwell(stations).collect()}
-    assert real[("u1", "st1")] == 30960 and real[("u2", "st2")] == 18000
+    assert real[("p7", "north")] == (45 + 80) * 60 and real[("p8", "mill")] == 95 * 60
     top = {(r.phone, r.rank): r.station_id
            for r in mobility.top_stations(mobility.dwell(stations), 2).collect()}
-    assert top == {("u1", 1): "st1", ("u1", 2): "st2", ("u2", 1): "st1", ("u2", 2): "st2"}
+    assert top == {("p7", 1): "north", ("p7", 2): "pier", ("p8", 1): "pier", ("p8", 2): "mill"}
 
 
 def test_unpaired_and_unknown_stations(spark):
-    extra = ["u1,20160327230000,st9,1",                              # unpaired enter
-             "u3,20160327235000,st1,1", "u3,20160328001000,st1,0",   # across midnight
-             "u3,20160327100000,st4,1", "u3,20160327200000,st4,0",   # unknown station
-             "u3,20160327,st1,1", "u3,20160327100000,st1", "", "u3,20160399100000,st1,0"]
+    extra = ["p7,20160311230000,quay,1",                               # unpaired enter
+             "p9,20160311234000,north,1", "p9,20160312000500,north,0",  # across midnight
+             "p9,20160311090000,farm,1", "p9,20160311190000,farm,0",    # unknown station
+             "p9,20160311,north,1", "p9,20160311100000,north", "", "p9,20160399100000,north,0"]
     stations = mobility.parse_station_log(_log(spark, extra))
     assert stations.count() == 2 * len(VISITS) + 5
     d = mobility.dwell(stations)
     bal = {(r.phone, r.station_id): r.balanced for r in d.collect()}
-    assert bal[("u1", "st9")] is False and bal[("u3", "st1")] is True
-    coords = spark.createDataFrame([("st1", 116.3, 40.0), ("st2", None, None)],
+    assert bal[("p7", "quay")] is False and bal[("p9", "north")] is True
+    coords = spark.createDataFrame([("north", 8.25, 53.5), ("pier", None, None)],
                                    "station_id string, lon double, lat double")
     top = mobility.top_stations(mobility.dwell_with_coords(d, coords), 2)
     got = {(r.phone, r.rank): r.station_id for r in top.collect()}
-    # st4 holds u3's longest stay but is unknown, so st1 takes rank 1.
-    assert got[("u3", 1)] == "st1" and ("u3", 2) not in got
-    assert got[("u1", 2)] == "st2"
+    # The farm holds p9's longest stay but is unknown, so north takes rank 1.
+    assert got[("p9", 1)] == "north" and ("p9", 2) not in got
+    assert got[("p7", 2)] == "pier"
 
 
 def test_text_lines_are_written(spark, sf001):

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.plans import chat as chat_jobs
-from eventlens.plans import games
+from eventlens.plans import games, mobility, roster, streams
 from eventlens.plans import web as web_jobs
 from eventlens.sinks.files import read_rejected
 from tests.compare import duck
@@ -61,3 +63,15 @@ def test_each_host_folder_holds_only_its_host(spark, sf001):
         hosts = {r.host for r in rows.select("host").distinct().collect()}
         assert len(hosts) == 1
         assert rows.count() <= 2 and rows.where(F.col("rank") > 2).count() == 0
+
+
+@pytest.mark.parametrize("job,table", [
+    (games.parse_game_log, "game_log"), (mobility.station_log_parse, "station_log"),
+    (roster.roster_load_declared, "player_roster"), (roster.roster_load_record, "player_roster"),
+    (streams.item_topic_ingest, "item_topic")], ids=lambda x: getattr(x, "__name__", x))
+def test_an_empty_table_gives_an_empty_result(spark, sf0001, job, table):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{sf0001}/{table}.parquet").limit(0).coalesce(1).write.parquet(
+        f"{folder}/{table}.parquet")
+    result = job(spark, folder)
+    assert result.count() == 0 and result.columns == job(spark, sf0001).columns

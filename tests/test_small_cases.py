@@ -13,7 +13,7 @@ from eventlens.operators import roster
 from eventlens.streaming import chat as chat_streams
 from eventlens.streaming.sources import replay_files
 
-# People and score lines below are made up for the tests.
+# Players, scores and chat lines below are made up for the tests.
 
 
 def _roster(spark, lines):
@@ -22,17 +22,17 @@ def _roster(spark, lines):
 
 def test_two_oldest_adults_in_order(spark):
     rows = roster.load_declared(_roster(spark, [
-        "id,name,age,score,imsi", "1,zhangsan,18,50,901060000000001",
-        "2,lisi,30,60,901060000000002", "3,wangwu,28,70,901060000000003"]))
+        "id,name,age,score,imsi", "71,orla,44,12,901060000000001", "72,piet,17,99,901060000000002",
+        "73,quin,61,40,901060000000003", "74,rhea,52,7,901060000000004"]))
     got = [(r.position, r.id) for r in roster.oldest_adults_sql(rows, "people").collect()]
-    assert sorted(got) == [(1, 2), (2, 3)]
+    assert sorted(got) == [(1, 73), (2, 74)]
 
 
 def test_score_then_age_order(spark):
     rows = roster.load_declared(_roster(spark, [
-        "1,a,28,90,x", "2,b,27,90,x", "3,c,22,95,x"]))
+        "81,sol,35,61,x", "82,tia,19,61,x", "83,uma,50,61,x", "84,vic,40,77,x", "85,wes,20,8,x"]))
     got = sorted((r.position, r.id) for r in roster.sort_by_score(rows).collect())
-    assert got == [(1, 3), (2, 2), (3, 1)]
+    assert got == [(1, 84), (2, 82), (3, 81), (4, 83), (5, 85)]
 
 
 def _write_batch(folder, name, rows):
@@ -48,11 +48,11 @@ def test_line_stream_counts_per_batch_and_running(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t0 = dt.datetime(2016, 3, 1, 0, 0, 0)
     t1 = t0 + dt.timedelta(seconds=7)
-    first = [(1, "world", "s", t0, t0, "hello tom hello jerry"),
-             (2, "world", "s", t0, t0, "  hello  "),     # leading, doubled, trailing spaces
+    first = [(1, "world", "s", t0, t0, "heal boss heal tank"),
+             (2, "world", "s", t0, t0, "  heal  "),     # leading, doubled, trailing spaces
              (3, "world", "s", t0, t0, ""),              # one empty token
              (4, "world", "s", t0, t0, "   ")]           # no token
-    second = [(5, "world", "s", t1, t1, "hello kitty")]
+    second = [(5, "world", "s", t1, t1, "heal mage")]
     _write_batch(folder, "chat-0.parquet", first)
     schema = spark.read.parquet(os.path.join(folder, "chat-0.parquet")).schema
     _write_batch(folder, "chat-1.parquet", second)
@@ -60,14 +60,14 @@ def test_line_stream_counts_per_batch_and_running(spark):
     src = replay_files(spark, folder, "chat-*.parquet", schema, max_files_per_trigger=1)
     per_batch = chat_streams.batch_word_counts(src, f"{work}/b", f"{work}/bc")
     got = {(r.batch_start, r.word): r.n for r in per_batch.collect()}
-    assert got == {(t0, "hello"): 3, (t0, "tom"): 1, (t0, "jerry"): 1, (t0, ""): 3,
-                   (t1 - dt.timedelta(seconds=2), "hello"): 1,
-                   (t1 - dt.timedelta(seconds=2), "kitty"): 1}
+    assert got == {(t0, "heal"): 3, (t0, "boss"): 1, (t0, "tank"): 1, (t0, ""): 3,
+                   (t1 - dt.timedelta(seconds=2), "heal"): 1,
+                   (t1 - dt.timedelta(seconds=2), "mage"): 1}
 
     src = replay_files(spark, folder, "chat-*.parquet", schema, max_files_per_trigger=1)
     running = chat_streams.running_word_counts(src, f"{work}/r", f"{work}/rc")
     assert {r.word: r.n for r in running.collect()} == {
-        "hello": 4, "tom": 1, "jerry": 1, "kitty": 1, "": 3}
+        "heal": 4, "boss": 1, "tank": 1, "mage": 1, "": 3}
 
 
 def _java_space_split(text: str) -> list[str]:
@@ -81,7 +81,7 @@ def _java_space_split(text: str) -> list[str]:
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.text(alphabet=[" ", "a", "B", "\t", "　", "é"], max_size=12),
+@given(st.lists(st.text(alphabet=[" ", "a", "B", "\t", "\n", "\r", "　", "é"], max_size=12),
                 min_size=1, max_size=40))
 def test_tokens_follow_java_split(spark, texts):
     from eventlens.operators.chat import tokens
@@ -92,3 +92,21 @@ def test_tokens_follow_java_split(spark, texts):
         got.setdefault(r.msg_id, []).append((r.pos, r.word))
     for i, text in enumerate(texts):
         assert [w for _, w in sorted(got.get(i, []))] == _java_space_split(text)
+
+
+def test_integers_end_where_the_text_ends(spark):
+    from eventlens.functions.integers import is_int32
+
+    texts = ["12", "12\n", "12\r", "12\r\n", " 12", "+7", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.ok for r in df.select(is_int32("t").alias("ok")).collect()] == [
+        True, False, False, False, False, True, False]
+
+
+def test_document_numbers_keep_their_spelling(spark):
+    from eventlens.operators.documents import flatten_fields
+
+    doc = '{"a": 2.50, "b": 1e2, "c": 1457975577, "d": null, "e": true, "f": [1.0,"x"], "g": "q\\"t"}'
+    rows = flatten_fields(spark.createDataFrame([("d1", doc)], "doc_id string, doc string")).collect()
+    assert {r.field: r.value for r in rows} == {
+        "a": "2.50", "b": "1e2", "c": "1457975577", "d": None, "e": "true", "f": '[1.0,"x"]', "g": 'q"t'}

@@ -15,6 +15,7 @@ from eventlens.plans import items as item_jobs
 from eventlens.plans import streams
 from eventlens.streaming import chat as chat_streams
 from eventlens.streaming import items as item_streams
+from eventlens.streaming.sinks import start_stream
 from eventlens.streaming.sources import replay_files, replay_table
 from tests.compare import assert_same_rows, duck, rows_of_spark
 
@@ -22,6 +23,7 @@ CASES = [
     (streams.item_topic_ingest, item_jobs.ITEM_TOPIC_INGEST_SQL),
     (streams.item_burst_alerts_stream, item_jobs.ITEM_BURST_ALERTS_SQL),
     (streams.item_burst_alerts_arrival_windows, item_jobs.ITEM_BURST_ALERTS_ARRIVAL_SQL),
+    (streams.item_use_times_stream, item_jobs.ITEM_USE_TIMES_ARRIVAL_SQL),
     (streams.topic_records_decode, streams.TOPIC_RECORDS_DECODE_SQL),
     (streams.stream_batch_word_count, streams.STREAM_BATCH_WORD_COUNT_SQL),
     (streams.stream_running_word_count, streams.STREAM_RUNNING_WORD_COUNT_SQL),
@@ -40,7 +42,7 @@ def test_matches_duckdb(spark, request, which, job, sql):
 
 
 def _split(spark, data_dir, name, parts, order):
-    """Write table ``name`` as ``parts`` files in arrival order into a new folder."""
+    """Write table ``name`` as ``parts`` files, dealt by ``order``, into a new folder."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     df = spark.read.parquet(f"{data_dir}/{name}.parquet")
     bucket = F.ntile(parts).over(Window.orderBy(*order))
@@ -89,6 +91,66 @@ def test_ingest_is_exactly_once_across_restarts(spark, sf001):
         spark.read.parquet(f"{sf001}/item_topic.parquet")).dropDuplicates(items.RECORD_KEY).count()
 
 
+ORDERS = {
+    "hashed": lambda time, key: [F.xxhash64(*key)],
+    "reversed": lambda time, key: [F.col(time).desc(), *key],
+}
+ITEM_JOBS = {
+    "ingest": (lambda src, out, ck: item_streams.ingest(src, out, ck), item_jobs.ITEM_TOPIC_INGEST_SQL),
+    "event_alerts": (lambda src, out, ck: item_streams.burst_alerts(src, out, ck, "10", "赤霄古剑"),
+                     item_jobs.ITEM_BURST_ALERTS_SQL),
+    "arrival_alerts": (lambda src, out, ck: item_streams.burst_alerts(
+        src, out, ck, "10", "赤霄古剑", "append_time"), item_jobs.ITEM_BURST_ALERTS_ARRIVAL_SQL),
+    "use_times": (lambda src, out, ck: item_streams.window_use_times(
+        src, out, ck, "10", "赤霄古剑", window_col="append_time"), item_jobs.ITEM_USE_TIMES_ARRIVAL_SQL),
+}
+
+
+def _in_waves(spark, data_dir, name, order, job):
+    """Run ``job`` one file per trigger, stopped and started again halfway."""
+    staged, schema = _split(spark, data_dir, name, 4, order)
+    watched = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in _waves(staged, watched, name, 2):
+        src = replay_files(spark, watched, f"{name}-*.parquet", schema, max_files_per_trigger=1)
+        result = job(src, f"{work}/out", f"{work}/ck")
+    return result, f"{work}/out"
+
+
+@pytest.mark.parametrize("order", ORDERS)
+@pytest.mark.parametrize("job", ITEM_JOBS)
+def test_item_streams_lose_nothing_out_of_order(spark, sf001, job, order):
+    run, sql = ITEM_JOBS[job]
+    result, out = _in_waves(spark, sf001, "item_topic",
+                            ORDERS[order]("timestamp", ["partition", "offset"]), run)
+    assert_same_rows(result, duck(sf001), sql)
+    if "alerts" in job:  # withdrawn alerts are gone from the store as well
+        assert item_streams.alert_store(spark, out).count() == result.count()
+
+
+@pytest.mark.parametrize("order", ORDERS)
+def test_sliding_counts_lose_nothing_out_of_order(spark, sf001, order):
+    result, _ = _in_waves(spark, sf001, "chat_stream", ORDERS[order]("received_at", ["msg_id"]),
+                          chat_streams.sliding_word_counts)
+    assert_same_rows(result, duck(sf001), streams.STREAM_SLIDING_WORD_COUNT_SQL)
+
+
+def test_a_started_stream_takes_up_new_files(spark, sf001):
+    staged, schema = _split(spark, sf001, "chat_stream", 2, ["msg_id"])
+    watched = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = replay_files(spark, watched, "chat_stream-*.parquet", schema)
+    query = start_stream(src.writeStream.format("parquet"), f"{work}/ck", f"{work}/out", "1 second")
+    seen = []
+    for _ in _waves(staged, watched, "chat_stream", 2):
+        query.processAllAvailable()
+        assert query.isActive
+        seen.append(spark.read.parquet(f"{work}/out").count())
+    query.stop()
+    total = spark.read.parquet(f"{sf001}/chat_stream.parquet").count()
+    assert 0 < seen[0] < seen[1] == total
+
+
 def test_alerts_are_stored_as_key_values(spark, sf001):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     alerts = item_streams.burst_alerts(replay_table(spark, sf001, "item_topic"), f"{work}/out",

@@ -9,6 +9,7 @@ from eventlens.plans import web as web_jobs
 from tests.compare import assert_same_rows, duck
 
 CASES = [
+    (web_jobs.host_error_rates, web_jobs.HOST_ERROR_RATES_SQL),
     (web_jobs.url_hosts, web_jobs.URL_HOSTS_SQL),
     (web_jobs.url_hit_counts, web_jobs.URL_HIT_COUNTS_SQL),
     (web_jobs.url_hits_checkpointed, web_jobs.URL_HIT_COUNTS_SQL),
@@ -80,3 +81,16 @@ def test_text_lines_and_delimited_fields(spark, tmp_path):
     fields = sorted((r.time, r.url) for r in read_delimited(
         spark, str(tmp_path), "\t", {"time": 0, "url": 1}).collect())
     assert fields == [("", None), ("w", ""), ("x", "http://h/1"), ("y", "http://h/2|z")]
+
+
+def test_error_rate_counts_only_three_digit_codes(spark):
+    from eventlens.operators.web import host_error_rates
+
+    # Made-up requests: two errors, an odd status, a success and a bad time.
+    rows = [f"{t}\thttp://a.example/x\t1.2.3.4\t{status}" for t, status in [
+        ("20160305101010", "404"), ("20160305111111", "503"), ("20160305121212", "4040"),
+        ("20160305131313", "200"), ("20160399131313", "500")]]
+    lines = spark.createDataFrame(list(enumerate(rows)), "line_id long, line string")
+    got = host_error_rates(lines).collect()
+    assert [(r.host, str(r.day), r.requests, r.errors, r.error_rate) for r in got] == [
+        ("a.example", "2016-03-05", 4, 2, 0.5)]
