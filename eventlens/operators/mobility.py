@@ -14,11 +14,12 @@ joined after the sum, on one row per (phone, station).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.fields import field, parse_split, rows_where
 from eventlens.functions.times import packed_digits, parse_compact_time
+from eventlens.operators.following import with_following
 from eventlens.operators.ranking import top_k_per_group
 
 ENTER = "1"
@@ -95,32 +96,31 @@ def visits(stations: DataFrame, bucket: str = "day") -> DataFrame:
     """(phone, station_id, enter_time, leave_time): enters closed by the next line.
 
     For each (phone, station) the lines are ordered by time (then line id);
-    an enter whose next line is a leave is a visit.  Lines are ordered within
-    (phone, station, ``bucket``) and only a bucket's last line looks at the
-    next bucket, through one row per bucket, so a busy pair never becomes a
-    single task.
+    an enter whose next line is a leave is a visit.
     """
     keys = ["phone", "station_id"]
-    lines = stations.select(*keys, "line_id", "event_time",
-                            (F.col("flag") == ENTER).alias("enter"),
-                            F.date_trunc(bucket, "event_time").alias("bucket"))
-    w = Window.partitionBy(*keys, "bucket").orderBy("event_time", "line_id")
-    ordered = (lines.withColumn("next_enter", F.lead("enter").over(w))
-               .withColumn("next_time", F.lead("event_time").over(w))
-               .withColumn("is_last", F.lead("line_id").over(w).isNull()))
-    firsts = (lines.groupBy(*keys, "bucket")
-              .agg(F.min_by(F.struct("enter", "event_time"),
-                            F.struct("event_time", "line_id")).alias("first")))
-    following = firsts.select(*keys, "bucket", F.lead("first").over(
-        Window.partitionBy(*keys).orderBy("bucket")).alias("following"))
-    enters = ordered.where(F.col("enter"))
-    inner = enters.where(~F.col("is_last")).select(*keys, "event_time", "next_enter", "next_time")
-    edge = (enters.where(F.col("is_last")).join(following, [*keys, "bucket"], "left")
-            .select(*keys, "event_time", F.col("following.enter").alias("next_enter"),
-                    F.col("following.event_time").alias("next_time")))
-    return (inner.unionByName(edge).where(~F.col("next_enter"))
+    lines = stations.select(*keys, "line_id", "event_time", (F.col("flag") == ENTER).alias("enter"))
+    return (with_following(lines, keys, ["line_id"], ["enter", "event_time"], bucket)
+            .where(F.col("enter") & ~F.col("following.enter"))
             .select(*keys, F.col("event_time").alias("enter_time"),
-                    F.col("next_time").alias("leave_time")))
+                    F.col("following.event_time").alias("leave_time")))
+
+
+def station_flows(stations: DataFrame, bucket: str = "day") -> DataFrame:
+    """(from_station, to_station, moves, phones): phones going between stations.
+
+    A move is two successive enters of one phone at different stations,
+    however much time lies between; enters at the same time are ordered by
+    station.  Moves are summed per phone first, so a busy pair of stations is
+    spread over its phones.
+    """
+    enters = stations.where(F.col("flag") == ENTER).select("phone", "event_time", "station_id")
+    moves = with_following(enters, ["phone"], ["station_id"], ["station_id"], bucket).select(
+        "phone", F.col("station_id").alias("from_station"), F.col("following.station_id").alias("to_station"))
+    return (moves.where("from_station <> to_station")
+            .groupBy("from_station", "to_station", "phone").agg(F.count("*").alias("n"))
+            .groupBy("from_station", "to_station")
+            .agg(F.sum("n").alias("moves"), F.count("*").alias("phones")))
 
 
 def hourly_presence(visit_rows: DataFrame) -> DataFrame:

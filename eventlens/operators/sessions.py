@@ -1,57 +1,67 @@
-"""Play sessions: each LOGIN paired with the LOGOUT that directly follows it.
-
-For every account, its LOGIN and LOGOUT lines are ordered by event time (then
-line id).  A LOGIN whose next line in that order is a LOGOUT opens a session
-that the LOGOUT closes; a LOGIN followed by another LOGIN, or by nothing, is
-an unpaired login and keeps its row with no logout.
-
-Ordering all of an account's lines in one window would put a busy account,
-which may own a large share of the log, into a single task.  Instead lines
-are ordered within (account, time bucket); only the last line of a bucket
-needs the next bucket, and that comes from a small table with one row per
-(account, bucket) holding the bucket's first line.  The result is the same as
-one ordered pass per account.
-"""
+"""Play sessions, and how many players are online at the same time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.gamelog import LOGIN, LOGOUT
+from eventlens.operators.following import with_following
+from eventlens.operators.gamelog import LOGIN, LOGOUT, REGISTER
 
-SESSION_COLUMNS = ["line_id", "account", "login_time", "logout_time", "seconds"]
+DAY_SECONDS = 86_400
 
 
 def player_sessions(events: DataFrame, bucket: str = "hour") -> DataFrame:
-    """(line_id, account, login_time, logout_time, seconds), one row per LOGIN line."""
+    """(line_id, account, login_time, logout_time, seconds), one row per LOGIN line.
+
+    An account's LOGIN and LOGOUT lines are ordered by event time, then line
+    id.  A LOGIN directly followed by a LOGOUT is a session; any other LOGIN
+    keeps its row with no logout.
+    """
     lines = (events.where(F.col("code").isin(LOGIN, LOGOUT))
-             .select("line_id", "account", "code", "event_time",
-                     F.date_trunc(bucket, "event_time").alias("bucket")))
-    in_bucket = Window.partitionBy("account", "bucket").orderBy("event_time", "line_id")
-    ordered = (lines
-               .withColumn("next_code", F.lead("code").over(in_bucket))
-               .withColumn("next_time", F.lead("event_time").over(in_bucket))
-               .withColumn("is_last", F.lead("line_id").over(in_bucket).isNull()))
-
-    firsts = (lines.groupBy("account", "bucket")
-              .agg(F.min_by(F.struct("code", "event_time"),
-                            F.struct("event_time", "line_id")).alias("first")))
-    by_bucket = Window.partitionBy("account").orderBy("bucket")
-    following = firsts.select("account", "bucket",
-                              F.lead("first").over(by_bucket).alias("following"))
-
-    logins = ordered.where(F.col("code") == LOGIN)
-    inner = logins.where(~F.col("is_last")).select(
-        "line_id", "account", "event_time", "next_code", "next_time")
-    edge = (logins.where(F.col("is_last")).join(following, ["account", "bucket"], "left")
-            .select("line_id", "account", "event_time",
-                    F.col("following.code").alias("next_code"),
-                    F.col("following.event_time").alias("next_time")))
-
-    paired = F.col("next_code") == LOGOUT
-    logout = F.when(paired, F.col("next_time"))
-    return inner.unionByName(edge).select(
-        "line_id", "account", F.col("event_time").alias("login_time"),
-        logout.alias("logout_time"),
+             .select("line_id", "account", "code", "event_time"))
+    logins = with_following(lines, ["account"], ["line_id"], ["code", "event_time"],
+                            bucket).where(F.col("code") == LOGIN)
+    logout = F.when(F.col("following.code") == LOGOUT, F.col("following.event_time"))
+    return logins.select(
+        "line_id", "account", F.col("event_time").alias("login_time"), logout.alias("logout_time"),
         (F.unix_seconds(logout) - F.unix_seconds("event_time")).alias("seconds"))
+
+
+def online_spans(events: DataFrame, bucket: str = "hour") -> DataFrame:
+    """(account, start, end) in epoch seconds: when players were online.
+
+    A player comes online with a REGISTER or LOGIN line whose next line is a
+    LOGOUT, and is online up to, not including, the LOGOUT's time.  Of lines at
+    the same time a LOGOUT comes last, so repeated lines change nothing.
+    """
+    lines = events.where(F.col("code").isin(REGISTER, LOGIN, LOGOUT)).select(
+        "account", "event_time", (F.col("code") == LOGOUT).alias("leaves"))
+    closed = with_following(lines, ["account"], ["leaves"], ["leaves", "event_time"], bucket)
+    return (closed.where(~F.col("leaves") & F.col("following.leaves"))
+            .select("account", F.unix_seconds("event_time").alias("start"),
+                    F.unix_seconds("following.event_time").alias("end")).where("start < end"))
+
+
+def peak_online(spans: DataFrame) -> DataFrame:
+    """(day, peak, peak_at, average) of players online at once per UTC day.
+
+    Spans are cut at midnight, so each day is counted on its own.  Comings and
+    goings are first summed per second, which leaves at most 86,400 rows a day
+    to run over.
+    """
+    days = F.sequence(F.floor(F.col("start") / DAY_SECONDS), F.floor((F.col("end") - 1) / DAY_SECONDS))
+    cut = (spans.select("start", "end", F.explode(days).alias("day"))
+           .select("day", F.greatest("start", F.col("day") * DAY_SECONDS).alias("start"),
+                   F.least("end", (F.col("day") + 1) * DAY_SECONDS).alias("end")))
+    change = lambda at, by: F.struct(F.col(at).alias("at"), F.lit(by).alias("by"))
+    changes = (cut.select("day", F.inline(F.array(change("start", 1), change("end", -1))))
+               .groupBy("day", "at").agg(F.sum("by").alias("by")))
+    running = changes.select("day", "at", "by", F.sum("by").over(
+        Window.partitionBy("day").orderBy("at")).alias("online"))
+    # Every second online adds one: ends minus starts.
+    return running.groupBy("day").agg(
+        F.max("online").alias("peak"), F.max_by("at", F.struct("online", -F.col("at"))).alias("at"),
+        (-F.sum(F.col("by") * (F.col("at") - F.col("day") * DAY_SECONDS)) / DAY_SECONDS).alias("average")
+    ).select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "peak",
+             F.timestamp_seconds("at").alias("peak_at"), "average")

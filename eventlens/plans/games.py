@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators import gamelog, kpi, sessions
+from eventlens.operators import churn, gamelog, kpi, sessions
 from eventlens.session import new_work_dir
 from eventlens.sinks.files import read_accepted, read_rejected, save_durably, write_quarantined
 from eventlens.sources.tables import read_table
@@ -20,6 +20,8 @@ TYPE_RANGE_CODE = "1"
 TYPE_RANGE_START = dt.datetime(2016, 3, 5)
 TYPE_RANGE_END = dt.datetime(2016, 3, 6)
 EVENT_COLUMNS = ["line_id", "code", "event_time", "account"]
+CHURN_CUTOFF = dt.datetime(2016, 3, 24)
+CHURN_DAYS = 7
 
 
 def game_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +116,17 @@ def player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.player_sessions(game_events(spark, data_dir))
 
 
+def peak_online_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and average number of players online at once, per day."""
+    return sessions.peak_online(sessions.online_spans(game_events(spark, data_dir)))
+
+
+def player_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each player is to stay away for the week after the cutoff."""
+    history = churn.login_history(game_events(spark, data_dir), CHURN_CUTOFF, CHURN_DAYS)
+    return churn.churn_scores(save_durably(history, new_work_dir(spark, "login_history")))
+
+
 # Per-code counts first, then the join, so only one row per code meets the
 # code table.
 EVENT_CODE_COUNTS_SPARK_SQL = """
@@ -248,3 +261,19 @@ SELECT reg.d AS cohort_day, COUNT(*) AS registered, COUNT(back.account) AS retai
 FROM reg LEFT JOIN back ON back.account = reg.account AND back.d = reg.d + 7
 GROUP BY reg.d
 """
+
+PEAK_ONLINE_PLAYERS_SQL = GAME_EVENTS_SQL + """
+, o AS (SELECT account, code, event_time AS s,
+               lead(code) OVER w AS next_code, lead(event_time) OVER w AS e
+        FROM ev WHERE code IN ('1', '2', '3')
+        WINDOW w AS (PARTITION BY account ORDER BY event_time, code = '3')),
+spans AS (SELECT s, e FROM o WHERE code <> '3' AND next_code = '3' AND s < e),
+cut AS (SELECT CAST(d AS DATE) AS day, greatest(s, d) AS s, least(e, d + INTERVAL 1 DAY) AS e
+        FROM (SELECT *, unnest(generate_series(date_trunc('day', s), date_trunc('day', e - INTERVAL 1 SECOND),
+                                               INTERVAL 1 DAY)) AS d FROM spans)),
+online AS (SELECT m.day, m.s AS moment, COUNT(*) AS n FROM (SELECT DISTINCT day, s FROM cut) m
+           JOIN cut c ON c.day = m.day AND c.s <= m.s AND m.s < c.e GROUP BY 1, 2)
+SELECT day, MAX(n) AS peak, arg_min(moment, row(-n, moment)) AS peak_at,
+       (SELECT SUM(epoch(e) - epoch(s)) / 86400 FROM cut c WHERE c.day = online.day) AS average
+FROM online GROUP BY day
+"""

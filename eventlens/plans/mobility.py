@@ -52,6 +52,11 @@ def station_hourly_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.hourly_presence(mobility.visits(stations(spark, data_dir)))
 
 
+def station_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves of phones between each two base stations, by direction."""
+    return mobility.station_flows(stations(spark, data_dir))
+
+
 def _store_with_text(spark: SparkSession, df: DataFrame, name: str,
                      columns: list[str]) -> DataFrame:
     """Save ``df`` as a table and as tuple-form text lines beside it."""
@@ -141,3 +146,12 @@ h AS (SELECT DISTINCT station_id, phone,
       FROM vis)
 SELECT station_id, hour, COUNT(*) AS phones FROM h GROUP BY 1, 2
 """
+
+STATION_FLOW_MATRIX_SQL = STATION_LOG_PARSE_SQL + """
+SELECT station_id AS from_station, next_station AS to_station, COUNT(*) AS moves,
+       COUNT(DISTINCT phone) AS phones
+FROM (SELECT phone, station_id,
+             lead(station_id) OVER (PARTITION BY phone ORDER BY event_time, station_id) AS next_station
+      FROM v WHERE flag = '1')
+WHERE station_id <> next_station GROUP BY 1, 2
+"""

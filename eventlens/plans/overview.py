@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.fields import field, parse_split, rows_where
 from eventlens.functions.times import parse_iso_time, report_day
-from eventlens.operators import gamelog
+from eventlens.operators import gamelog, items, kpi
 from eventlens.operators.items import FIELD_COUNT, RECORD_KEY
+from eventlens.plans.games import GAME_EVENTS_SQL, game_events
+from eventlens.plans.items import topic_records
 from eventlens.sources.tables import read_table
 
 LOG_TABLES = ["game_log", "item_topic", "web_access", "station_log", "chat_stream"]
+BOUGHT = "12"
+CONVERSION_DAYS = 7
 
 
 def raw_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,13 @@ def player_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("messages").alias("messages"))
 
 
+def purchase_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new players who buy an item within seven days."""
+    records = items.valid_records(topic_records(spark, data_dir), dedupe=False)
+    return kpi.purchase_conversion(game_events(spark, data_dir), records.where(F.col("code") == BOUGHT),
+                                   CONVERSION_DAYS)
+
+
 # DuckDB statements over the raw tables, used to test the jobs above.
 
 RAW_LINE_COUNTS_SQL = """
@@ -95,3 +106,18 @@ SELECT k.account, k.day, COALESCE(l.n, 0) AS logins, COALESCE(u.n, 0) AS item_us
 FROM k LEFT JOIN l USING (account, day) LEFT JOIN u USING (account, day)
 LEFT JOIN c USING (account, day)
 """
+
+PURCHASE_CONVERSION_SQL = GAME_EVENTS_SQL + """
+, cohort AS (SELECT account, MIN(event_time) AS t FROM ev WHERE code = '1' GROUP BY 1),
+fields AS (SELECT string_split(value, chr(9)) AS f FROM item_topic),
+bought AS (SELECT f[8] AS account, try_strptime(f[13], '%Y-%m-%d %H:%M:%S') AS t FROM fields
+           WHERE len(f) = 13 AND f[4] = '12' AND regexp_matches(f[10], '^[+-]?[0-9]+$')
+             AND TRY_CAST(f[10] AS INTEGER) IS NOT NULL AND regexp_matches(f[11], '^[+-]?[0-9]+$')
+             AND TRY_CAST(f[11] AS BIGINT) IS NOT NULL
+             AND regexp_matches(f[13], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')),
+marked AS (SELECT *, EXISTS (SELECT 1 FROM bought b WHERE b.account = c.account AND b.t >= c.t
+                               AND b.t < c.t + INTERVAL 7 DAY) AS buys FROM cohort c)
+SELECT CAST(t AS DATE) AS cohort_day, COUNT(*) AS players, COUNT(*) FILTER (buys) AS buyers,
+       COUNT(*) FILTER (buys) / COUNT(*) AS conversion
+FROM marked GROUP BY 1
+"""

@@ -10,11 +10,17 @@ folder with more input resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.plans.items import BURST_CODE, BURST_ITEM, MIN_EVENTS, MAX_GAP_MS, SLIDE_S, WINDOW_S
+from eventlens.plans.games import GAME_EVENTS_SQL
+from eventlens.plans.items import (BURST_CODE, BURST_ITEM, ITEM_BURST_ALERTS_ARRIVAL_SQL, MAX_GAP_MS,
+                                   MIN_EVENTS, SLIDE_S, WINDOW_S)
 from eventlens.session import new_work_dir
+from eventlens.sinks.keyvalue import folder_client_factory, read_folder_store
 from eventlens.streaming import chat as chat_streams
 from eventlens.streaming import items as item_streams
+from eventlens.streaming import players
+from eventlens.streaming.sinks import run_available
 from eventlens.streaming.sources import replay_table
 
 TOPICS = ["gamelog"]
@@ -65,6 +71,24 @@ def item_use_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         SLIDE_S, MIN_EVENTS, window_col="append_time", state_partitions=_state_partitions(spark))
 
 
+def item_burst_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(key, seconds) of the live alert store after the whole topic was read."""
+    out, ckpt = _work(spark, "item_burst_alert_store")
+    item_streams.burst_alerts(
+        replay_table(spark, data_dir, "item_topic"), out, ckpt, BURST_CODE, BURST_ITEM,
+        "append_time", WINDOW_S, SLIDE_S, MIN_EVENTS, MAX_GAP_MS,
+        state_partitions=_state_partitions(spark), client_factory=folder_client_factory(f"{out}/live"))
+    return read_folder_store(spark, f"{out}/live").select("key", F.col("value").cast("double").alias("seconds"))
+
+
+def online_players_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players who are online after the last line of the game log."""
+    out, ckpt = _work(spark, "online_players")
+    run_available(players.presence(replay_table(spark, data_dir, "game_log"), out), ckpt,
+                  state_partitions=_state_partitions(spark))
+    return players.online_players(spark, out)
+
+
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "stream_batch_word_count")
     return chat_streams.batch_word_counts(replay_table(spark, data_dir, "chat_stream"), out, ckpt)
@@ -144,3 +168,14 @@ CHAT_LINE_INGEST_SQL = "SELECT msg_id, timezone('UTC', received_at) AS received_
 TOPIC_RECORDS_DECODE_SQL = """
 SELECT topic, "partition", "offset", "key", value FROM item_topic WHERE topic = 'gamelog'
 """
+
+ITEM_BURST_ALERT_STORE_SQL = f"""
+SELECT account || '_' || epoch_ms(window_end) AS "key", gap_ms / 1000 AS seconds
+FROM ({ITEM_BURST_ALERTS_ARRIVAL_SQL})
+"""
+
+ONLINE_PLAYERS_SQL = GAME_EVENTS_SQL + """
+SELECT account, event_time AS last_login FROM (
+  SELECT *, row_number() OVER (PARTITION BY account ORDER BY event_time DESC, code = '3' DESC) AS r
+  FROM ev WHERE code IN ('1', '2', '3')) WHERE r = 1 AND code <> '3'
+"""

@@ -41,6 +41,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def finished_outputs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose writing was completed."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = [status.getPath() for status in fs.listStatus(hpath)]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [folder.getName() for folder in found if fs.exists(done(folder, "_SUCCESS"))]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of its own file system."""
     fs, hpath = _hadoop_path(spark, path)

@@ -50,8 +50,8 @@ def running_word_counts(messages: DataFrame, out: str, checkpoint: str,
     """
     counts = (messages.select(F.explode(space_tokens("text")).alias("word"))
               .groupBy("word").agg(F.count("*").alias("n")))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
-                  checkpoint, state_partitions=state_partitions)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(
+        BatchFolders(out, keys=["word"])), checkpoint, state_partitions=state_partitions)
     return read_latest(messages.sparkSession, out, ["word"], RUNNING_COUNT_SCHEMA)
 
 
@@ -76,8 +76,8 @@ def sliding_word_counts(messages: DataFrame, out: str, checkpoint: str, size_s:
               .groupBy("w", "word").agg(F.count("*").alias("n"))
               .select(F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "word", "n"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
-                  checkpoint, state_partitions=state_partitions)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(
+        BatchFolders(out, keys=["window_start", "word"])), checkpoint, state_partitions=state_partitions)
     return read_latest(messages.sparkSession, out, ["window_start", "word"],
                        SLIDING_COUNT_SCHEMA)
 
@@ -129,8 +129,8 @@ def sender_state(messages: DataFrame, out: str, checkpoint: str,
     updates = rows.groupBy("sender", "salt").applyInPandasWithState(
         _update_sender, SENDER_SCHEMA, "messages bigint, tokens bigint, first_us bigint, "
         "last_us bigint", "update", GroupStateTimeout.NoTimeout)
-    run_available(updates.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
-                  checkpoint, state_partitions=state_partitions)
+    run_available(updates.writeStream.outputMode("update").foreachBatch(
+        BatchFolders(out, keys=["sender", "salt"])), checkpoint, state_partitions=state_partitions)
     latest = read_latest(messages.sparkSession, out, ["sender", "salt"], SENDER_SCHEMA)
     return latest.groupBy("sender").agg(
         F.sum("messages").alias("messages"), F.sum("tokens").alias("tokens"),

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from eventlens.operators import items
 from eventlens.sinks.files import ACCEPTED, REJECTED, with_status
 from eventlens.sinks.keyvalue import KeyValueTable, write_with_client
-from eventlens.streaming.sinks import BatchFolders, read_batches, read_latest, run_available
+from eventlens.streaming.sinks import (BatchFolders, columns_of, read_batches, read_latest,
+                                       run_available)
 from eventlens.streaming.sources import decode_records, subscribed
 
 ALERT_SCHEMA = ("window_start timestamp, window_end timestamp, account string, n bigint, "
@@ -64,8 +65,7 @@ def ingest(records: DataFrame, out: str, checkpoint: str,
     rows = with_status(parsed, valid, items.ITEM_COLUMNS, items.REJECT_COLUMNS)
     run_available(rows.writeStream.foreachBatch(store), checkpoint,
                   state_partitions=state_partitions)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    return ingested(records.sparkSession, out, schema)
+    return ingested(records.sparkSession, out, columns_of(rows))
 
 
 def ingested(spark, out: str, schema: str | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def burst_alerts(records: DataFrame, out: str, checkpoint: str, code: str, item:
     updates = grouped.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "account",
         "n", items.gap_columns(F.col("n"), F.col("_first"), F.col("_last")).alias("gap_ms"))
-    aggregates = BatchFolders(f"{out}/aggregates")
+    aggregates = BatchFolders(f"{out}/aggregates", keys=["window_start", "account"])
     store = KeyValueTable(f"{out}/alerts_kv")
 
     enough, close = F.col("n") >= min_events, F.col("gap_ms") < max_gap_ms
@@ -151,9 +151,10 @@ def window_use_times(records: DataFrame, out: str, checkpoint: str, code: str, i
                     F.sort_array(F.collect_list("event_time")).alias("times"))
                .select(F.col("w.start").alias("window_start"),
                        F.col("w.end").alias("window_end"), "account", "n", "times"))
-    run_available(grouped.writeStream.outputMode("update").foreachBatch(BatchFolders(out)),
+    keys = ["window_start", "account"]
+    run_available(grouped.writeStream.outputMode("update").foreachBatch(BatchFolders(out, keys=keys)),
                   checkpoint, state_partitions=state_partitions)
-    latest = read_latest(records.sparkSession, out, ["window_start", "account"],
+    latest = read_latest(records.sparkSession, out, keys,
                          "window_start timestamp, window_end timestamp, account string, "
                          "n bigint, times array<timestamp>")
     return latest.where(F.col("n") >= min_events).drop("n")

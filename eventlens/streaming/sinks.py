@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.sources.tables import path_exists
+from eventlens.sources.tables import finished_outputs, path_exists
 
 BATCH_COLUMN = "batch_id"
+# Batches after which an update-mode table is gathered into its latest rows.
+COMPACT_EVERY = 100
 
 
 class BatchFolders:
@@ -19,13 +21,20 @@ class BatchFolders:
     A batch that is replayed after a failure overwrites its own folder, so
     the stored content is the same however often the query was stopped.
     ``transform`` may reshape each batch before it is stored.
+
+    With ``keys`` the table is meant for ``read_latest``: after every
+    ``compact_every`` batches the latest row of each key is stored beside the
+    batches, and later reads start from there.
     """
 
     def __init__(self, path: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                 partition_by: Sequence[str] = ()):
+                 partition_by: Sequence[str] = (), keys: Sequence[str] = (),
+                 compact_every: int = COMPACT_EVERY):
         self.path = path.rstrip("/")
         self.transform = transform
         self.partition_by = list(partition_by)
+        self.keys = list(keys)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         out = self.transform(batch) if self.transform else batch
@@ -33,6 +42,18 @@ class BatchFolders:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        if self.keys and (batch_id + 1) % self.compact_every == 0:
+            latest = read_latest(batch.sparkSession, self.path, self.keys, columns_of(out), batch_id)
+            latest.write.mode("overwrite").parquet(f"{_compacted(self.path)}/{batch_id}")
+
+
+def columns_of(df: DataFrame) -> str:
+    """The schema of ``df`` as text."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
+
+def _compacted(path: str) -> str:
+    return f"{path.rstrip('/')}_latest"
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -51,18 +72,23 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
-                schema: str | None = None) -> DataFrame:
+                schema: str | None = None, before: int | None = None) -> DataFrame:
     """The last stored row of every key, as an update-mode result table.
 
-    The folders grow with the number of batches; a long-running stream is
-    best read through a MERGE-capable table format or periodically rewritten
-    into a fresh folder of latest rows.
+    Reading starts from the last completed compaction, if there is one, and
+    adds the batches after it.  ``before`` passes over compactions made at that
+    batch or later, so that a replayed batch can replace its own.
 
     One aggregate per key keeps the row of the greatest batch id; it is
     partial before the shuffle, so a key updated by many batches moves once
     per task rather than once per batch.
     """
     rows = read_batches(spark, path, schema)
+    done = [int(name) for name in finished_outputs(spark, _compacted(path))]
+    last = max((n for n in done if before is None or n < before), default=None)
+    if last is not None:
+        gathered = spark.read.parquet(f"{_compacted(path)}/{last}").withColumn(BATCH_COLUMN, F.lit(last))
+        rows = rows.where(F.col(BATCH_COLUMN) > last).unionByName(gathered)
     columns = [c for c in rows.columns if c != BATCH_COLUMN]
     values = [c for c in columns if c not in keys]
     latest = rows.groupBy(*keys).agg(

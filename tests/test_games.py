@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from eventlens.operators import gamelog, kpi
-from eventlens.plans import games
+from eventlens.operators import churn, gamelog, kpi, sessions
+from eventlens.plans import games, overview
 from tests.compare import assert_same_rows, duck, rows_of_spark
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (games.event_code_counts_sql, games.EVENT_CODE_COUNTS_SQL),
     (games.player_sessions, games.PLAYER_SESSIONS_SQL),
     (games.seven_day_retention, games.SEVEN_DAY_RETENTION_SQL),
+    (games.peak_online_players, games.PEAK_ONLINE_PLAYERS_SQL),
+    (overview.purchase_conversion, overview.PURCHASE_CONVERSION_SQL),
 ]
 
 
@@ -110,10 +112,9 @@ def test_sessions_cross_bucket_boundaries(spark):
         (6, f"2|{t.format(3, '08:00:00')}|ip|a"),   # never closed
         (7, f"3|{t.format(1, '09:00:00')}|ip|b"),   # logout without login
     ])
-    from eventlens.operators.sessions import player_sessions
     for bucket in ["minute", "hour", "day"]:
         got = {r.line_id: r.seconds for r in
-               player_sessions(gamelog.parse_game_log(lines), bucket).collect()}
+               sessions.player_sessions(gamelog.parse_game_log(lines), bucket).collect()}
         assert got == {1: 120, 3: None, 4: 10, 6: None}
 
 
@@ -121,3 +122,45 @@ def test_next_day_form_agrees_with_the_window_form(spark, sf001):
     events = games.game_events(spark, sf001)
     assert rows_of_spark(kpi.retention_after(events, 1)) == rows_of_spark(
         kpi.next_day_retention(events))
+
+
+def test_peak_online_over_midnight(spark):
+    t = "2016年03月{:02d}日,x,{}"
+    lines = _lines(spark, [
+        (1, f"2|{t.format(1, '22:00:00')}|ip|a"),   # online over midnight and the whole next day
+        (2, f"3|{t.format(3, '06:00:00')}|ip|a"),
+        (3, f"1|{t.format(1, '23:00:00')}|ip|b"),
+        (4, f"3|{t.format(2, '00:00:00')}|ip|b"),   # gone at midnight
+        (5, f"3|{t.format(1, '23:00:00')}|ip|c"),   # comes and goes in one second
+        (6, f"2|{t.format(1, '23:00:00')}|ip|c"),
+        (7, f"2|{t.format(3, '06:00:00')}|ip|d"),   # comes as a leaves
+        (8, f"3|{t.format(3, '12:00:00')}|ip|d"),
+        (9, f"3|{t.format(3, '12:00:00')}|ip|d"),   # resent
+    ])
+    spans = sessions.online_spans(gamelog.parse_game_log(lines))
+    got = {r.day.day: (r.peak, r.peak_at, r.average * 24) for r in sessions.peak_online(spans).collect()}
+    assert got == {1: (2, dt.datetime(2016, 3, 1, 23), pytest.approx(3)),
+                   2: (1, dt.datetime(2016, 3, 2), pytest.approx(24)),
+                   3: (1, dt.datetime(2016, 3, 3), pytest.approx(12))}
+
+
+def test_churn_scores_rank_players_and_ignore_later_lines(spark, sf001, scratch):
+    events = games.game_events(spark, sf001)
+    score = lambda rows: {r.account: r for r in churn.churn_scores(
+        churn.login_history(rows, games.CHURN_CUTOFF, games.CHURN_DAYS)).collect()}
+    full, cut = score(events), score(events.where(events.event_time < games.CHURN_CUTOFF))
+    assert full.keys() == cut.keys()
+    assert max(abs(full[a].score - cut[a].score) for a in full) < 0.001
+    gone = [r.score for r in full.values() if r.churned]
+    back = [r.score for r in full.values() if not r.churned]
+    wins = sum((g > b) + (g == b) / 2 for g in gone for b in back)
+    assert wins >= 0.8 * len(gone) * len(back)
+    share = len(gone) / len(full)
+    assert sum((r.score - r.churned) ** 2 for r in full.values()) / len(full) < share * (1 - share)
+
+
+def test_churn_without_lessons_or_players(spark):
+    lines = _lines(spark, [(1, "2|2016年03月23日,x,10:00:00|ip|a")])
+    history = lambda rows: churn.login_history(gamelog.parse_game_log(rows), games.CHURN_CUTOFF, 7)
+    assert [tuple(r) for r in churn.churn_scores(history(lines)).collect()] == [("a", True, 0.5)]
+    assert churn.churn_scores(history(lines.limit(0))).count() == 0

@@ -18,6 +18,7 @@ CASES = [
     (jobs.dwell_with_coords, jobs.DWELL_WITH_COORDS_SQL),
     (jobs.user_top_stations_with_coords, jobs.USER_TOP_STATIONS_WITH_COORDS_SQL),
     (jobs.station_hourly_presence, jobs.STATION_HOURLY_PRESENCE_SQL),
+    (jobs.station_flow_matrix, jobs.STATION_FLOW_MATRIX_SQL),
 ]
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from eventlens.operators import chat, items
 from eventlens.plans import items as item_jobs
 from eventlens.plans import streams
+from eventlens.sinks.keyvalue import folder_client_factory, read_folder_store
 from eventlens.streaming import chat as chat_streams
 from eventlens.streaming import items as item_streams
-from eventlens.streaming.sinks import start_stream
+from eventlens.streaming import players
+from eventlens.streaming.sinks import BatchFolders, read_latest, run_available, start_stream
 from eventlens.streaming.sources import replay_files, replay_table
 from tests.compare import assert_same_rows, duck, rows_of_spark
 
@@ -23,6 +25,8 @@ CASES = [
     (streams.item_topic_ingest, item_jobs.ITEM_TOPIC_INGEST_SQL),
     (streams.item_burst_alerts_stream, item_jobs.ITEM_BURST_ALERTS_SQL),
     (streams.item_burst_alerts_arrival_windows, item_jobs.ITEM_BURST_ALERTS_ARRIVAL_SQL),
+    (streams.item_burst_alert_store, streams.ITEM_BURST_ALERT_STORE_SQL),
+    (streams.online_players_stream, streams.ONLINE_PLAYERS_SQL),
     (streams.item_use_times_stream, item_jobs.ITEM_USE_TIMES_ARRIVAL_SQL),
     (streams.topic_records_decode, streams.TOPIC_RECORDS_DECODE_SQL),
     (streams.stream_batch_word_count, streams.STREAM_BATCH_WORD_COUNT_SQL),
@@ -95,7 +99,21 @@ ORDERS = {
     "hashed": lambda time, key: [F.xxhash64(*key)],
     "reversed": lambda time, key: [F.col(time).desc(), *key],
 }
+
+
+def _online_players(src, out, checkpoint):
+    run_available(players.presence(src, out), checkpoint)
+    return players.online_players(src.sparkSession, out)
+
+
+def _live_store(src, out, checkpoint):
+    item_streams.burst_alerts(src, out, checkpoint, "10", "赤霄古剑", "append_time",
+                              client_factory=folder_client_factory(f"{out}/live"))
+    return read_folder_store(src.sparkSession, f"{out}/live").selectExpr("key", "double(value) AS seconds")
+
+
 ITEM_JOBS = {
+    "live_store": (_live_store, streams.ITEM_BURST_ALERT_STORE_SQL),
     "ingest": (lambda src, out, ck: item_streams.ingest(src, out, ck), item_jobs.ITEM_TOPIC_INGEST_SQL),
     "event_alerts": (lambda src, out, ck: item_streams.burst_alerts(src, out, ck, "10", "赤霄古剑"),
                      item_jobs.ITEM_BURST_ALERTS_SQL),
@@ -217,3 +235,26 @@ def test_bounded_lateness_keeps_results_when_nothing_is_late(spark, sf001):
                                         event_lateness="3650 days")
     want = streams.item_burst_alerts_stream(spark, sf001)
     assert rows_of_spark(bounded) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("order", ORDERS)
+def test_online_players_lose_nothing_out_of_order(spark, sf001, order):
+    result, _ = _in_waves(spark, sf001, "game_log", ORDERS[order]("line_id", ["line"]), _online_players)
+    assert_same_rows(result, duck(sf001), streams.ONLINE_PLAYERS_SQL)
+
+
+def test_compaction_keeps_the_latest_rows(spark, scratch):
+    out = f"{scratch}/compacted"
+    store = BatchFolders(out, keys=["k"], compact_every=2)
+    plain = BatchFolders(f"{out}-plain")
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", None)], [("c", 5)]]
+    for n in [0, 1, 1, 2, 3, 3, 4]:  # batches 1 and 3 are replayed
+        rows = spark.createDataFrame(batches[n], "k string, v int")
+        store(rows, n)
+        plain(rows, n)
+    want = [("a", 2), ("b", None), ("c", 5)]
+    assert rows_of_spark(read_latest(spark, f"{out}-plain", ["k"])) == want
+    latest = read_latest(spark, out, ["k"], "k string, v int")
+    assert rows_of_spark(latest) == want
+    read = {f.split("/")[-2] for f in latest.inputFiles() if "_latest" in f}
+    assert read == {"3"}
