@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,12 +162,19 @@ class PieceCodec:
     def encode(self, text: str) -> list[int]:
         return array("i", self.encode_bytes(text)).tolist()
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the space that encoding puts in front."""
         text = b"".join(map(self.texts.__getitem__, ids))
         return (text[1:] if text[:1] == b" " else text).decode("utf-8", "replace")
 
 
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    """One list for each run of native 32-bit integers."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
 def encode_column(text: Column, model: bytes) -> Column:
     """``array<int>`` of token ids for each text; null and empty texts give none."""
 
@@ -174,12 +182,7 @@ def encode_column(text: Column, model: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = PieceCodec(model)
         for texts in batches:
-            ids, ends = [], [0]
-            for x in texts:
-                ids.append(codec.encode_bytes(x.as_py() or ""))
-                ends.append(ends[-1] + len(ids[-1]) // 4)
-            values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(ids))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+            yield _id_lists([codec.encode_bytes(x.as_py() or "") for x in texts])
 
     return encode(text)
 
@@ -198,6 +201,17 @@ def decode_column(ids: Column, model: bytes) -> Column:
 
 
 def with_tokens(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, ids, decoded) of every document; other columns are ignored."""
-    tokens = docs.select("doc_id", encode_column(F.col("text"), model).alias("ids"))
-    return tokens.select("doc_id", "ids", decode_column(F.col("ids"), model).alias("decoded"))
+    """(doc_id, ids, decoded) of every document; other columns are ignored.
+
+    Both are made in one pass, so a task needs one Python process and one codec.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = PieceCodec(model)
+        for texts in batches:
+            ids = [codec.encode_bytes(x.as_py() or "") for x in texts]
+            decoded = pa.array([codec.decode(array("i", x)) for x in ids], pa.string())
+            yield pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "decoded"])
+
+    return docs.select("doc_id", encode_and_decode("text").alias("tokens")).select("doc_id", "tokens.*")
