@@ -210,12 +210,17 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int, radius: int) -> Dat
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int, radius: int) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, for each group."""
-    prints = fingerprint_column(F.col("text"), words_per_shingle)
-    keys = stored(docs.select("doc_id", prints.alias("print")), "prints")
-    groups = stored(group_near(keys, radius), "groups")
-    sizes = keys.groupBy("print").agg(F.count("*").alias("n")).join(groups, "print")
-    several = sizes.groupBy("component").agg(F.sum("n").alias("n")).where("n > 1")
-    return keep_one(docs, prints, stored(groups.join(several, "component", "left_semi").select(
-        F.col("print").alias("key"), F.col("component").alias("member_of"),
-        F.col("first_id").alias("keep_id")), "several"))
+    """``docs`` with one document, that of the smallest doc_id, for each group.
+
+    Fingerprints are computed once; rows are then found by id and text hash.
+    """
+    key = F.struct(F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("hash"))
+    prints = stored(docs.select("doc_id", key.alias("key"), fingerprint_column(
+        F.col("text"), words_per_shingle).alias("print")), "prints")
+    groups = stored(group_near(prints.select("doc_id", "print"), radius), "groups")
+    sizes = prints.groupBy("print").agg(F.count("*").alias("n")).join(groups, "print")
+    several = stored(sizes.groupBy("component").agg(F.sum("n").alias("n")).where("n > 1"), "several")
+    grouped = groups.join(several, "component", "left_semi")
+    return keep_one(docs, key, stored(prints.join(grouped, "print").select(
+        "key", F.col("component").alias("member_of"), F.col("first_id").alias("keep_id")).distinct(),
+        "members"))
