@@ -2,12 +2,13 @@
 
 Four kinds are recognised by their form: email addresses, IP addresses,
 payment cards and phone numbers.  They are the seeds of a bootstrap: the word
-in front of a seed is a context, and words with digits in the same contexts
-are candidates.  Contexts and candidates form a graph whose scores are passed
+in front of a seed is a context, and words or runs of words with digits in the
+same contexts are candidates.  Contexts and candidates form a graph whose scores are passed
 back and forth a few times: a context is as good as the share of its
 occurrences that personal data follows, a candidate as its best context.
 Candidates in contexts of high confidence are reported with the context's
-kind.
+kind, and so are words without digits in contexts of email addresses.  Nothing
+is learnt from the latter, as common words follow every context.
 
 All steps are DataFrame expressions.  Positions count code points.
 """
@@ -30,7 +31,12 @@ FORMS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-WITH_DIGITS = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# A word with a digit, and the groups of digits that single spaces, brackets or
+# hyphens join to it.
+WITH_DIGITS = (r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+               r"(?:(?<=[0-9()-]) (?:[()-]++ )?+[()-]*+[0-9]++(?!\p{L})\S*+)*+")
+# Where a word starts behind white space, and the characters of ``\s``.
+WORD_START, BLANKS = r"(?<=\s)(?=\S)", " \t\n\x0b\f\r"
 # Scores are passed this often; a context needs this many different
 # followers and this share of its occurrences.
 ROUNDS = 3
@@ -101,20 +107,41 @@ def valid(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
+def _row() -> Column:
+    """Tells documents apart; rows with the same id and text have the same personal data."""
+    return F.struct("doc_id", F.xxhash64("text").alias("print")).alias("row")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def _touching(o: Column) -> Column:
+    """The matches of the four kinds that overlap ``o``."""
+    return F.filter(F.concat(*KINDS), lambda m: (m["start"] < o["end"]) & (o["start"] < m["end"]))
+
+
+def _before_matches(o: Column) -> Column:
+    """``o`` up to its last word before any match; its text is empty if a match is in the first."""
+    first = F.array_min(F.transform(_touching(o), lambda m: m["start"]))
+    text = F.when(first.isNull(), o["text"]).otherwise(
+        F.regexp_extract(F.left(o["text"], first - o["start"]), r"(?s)^(.*[^ -]) ", 1))
+    return let(text, lambda t: F.struct(o["start"].alias("start"), (o["start"] + F.length(t)).alias("end"),
+                                        t.alias("text"), o["before"].alias("before")))
+
+
 def mentions(docs: DataFrame) -> DataFrame:
     """(doc_id, row, email, ip, card, phone, others) of every document.
 
-    ``others`` are words with digits that do not touch any of the four kinds.
+    ``others`` are candidates with digits, without any match of the four kinds.
     Null texts count as empty; columns besides doc_id and text are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    known = docs.select("doc_id", text.alias("text")).select(
-        "doc_id", "text", F.monotonically_increasing_id().alias("row"),
+    known = _texts(docs).select(
+        "doc_id", _row(),
         *[F.filter(occurrences(F.col("text"), FORMS[k]), lambda m: valid(k, m["text"])).alias(k)
           for k in KINDS], occurrences(F.col("text"), WITH_DIGITS).alias("others"))
-    touches = lambda o: F.exists(F.concat(*KINDS), lambda m: (m["start"] < o["end"]) & (o["start"] < m["end"]))
-    return stored(known.select("doc_id", "row", *KINDS, "others"), "mentions").withColumn(
-        "others", F.filter("others", lambda o: ~touches(o)))
+    return stored(known, "mentions").withColumn(
+        "others", F.filter(F.transform("others", _before_matches), lambda o: o["text"] != ""))
 
 
 def _context(before: Column) -> Column:
@@ -155,19 +182,43 @@ def good_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
             .groupBy("context").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind")))
 
 
+def words_after(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(row, kind, start, end) of the words without digits behind ``contexts`` (context, kind).
+
+    Texts are cut into blocks of words, so that a position is the sum of few lengths.
+    """
+    length = lambda parts: F.length(F.array_join(parts, ""))
+    cut = _texts(docs).select(_row(), F.split("text", WORD_START).alias("parts"))
+    sized = cut.select("row", "parts", F.transform(
+        F.sequence(F.lit(0), F.floor(F.size("parts") / BLOCK).cast("int")),
+        lambda b: length(F.slice("parts", b * BLOCK + 1, BLOCK))).alias("sizes"))
+    blocks = sized.select("row", F.inline(F.transform("sizes", lambda _, b: F.struct(
+        _total(F.slice("sizes", 1, b)).alias("at"),
+        F.slice("parts", b * BLOCK + 1, BLOCK + 1).alias("parts")))))
+    words = blocks.select("row", "at", "parts", F.posexplode("parts").alias("i", "word")).where(
+        "i < size(parts) - 1").select("row", "at", "parts", "i", F.lower(F.rtrim("word", F.lit(BLANKS))).alias("context"))
+    near, _ = screened(words, F.xxhash64("context"), contexts.select(F.xxhash64("context")))
+    start = F.col("at") + length(F.slice("parts", 1, F.col("i") + 1))
+    return (near.join(contexts, "context")
+            .select("row", "kind", start.alias("start"), F.rtrim(F.get("parts", F.col("i") + 1), F.lit(BLANKS)).alias("word"))
+            .where(~F.col("word").rlike("[0-9]"))
+            .select("row", "kind", "start", (F.col("start") + F.length("word")).alias("end")))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, email, ip, card, phone, found) of every document.
 
     ``found`` holds what contexts revealed, as structs of kind, start and end.
     """
     known = mentions(docs)
-    contexts = good_contexts(docs, known)
-    found = (known.select("row", F.inline("others")).select("row", "start", "end", _context(F.col("before")).alias("context"))
-             .join(contexts, "context").groupBy("row")
-             .agg(F.collect_list(F.struct("kind", "start", "end")).alias("found")))
+    contexts = stored(good_contexts(docs, known), "contexts")
+    others = (known.select("row", F.inline("others")).select("row", "start", "end", _context(F.col("before")).alias("context"))
+              .join(contexts, "context").select("row", "kind", "start", "end"))
+    found = (others.unionByName(words_after(docs, contexts.where("kind = 'email'"))).groupBy("row")
+             .agg(F.collect_set(F.struct("kind", "start", "end")).alias("found")))
     return known.join(stored(found, "found"), "row", "left").select(
-        "doc_id", *KINDS, F.coalesce("found", F.array().cast("array<struct<kind:string,start:int,end:int>>"))
-        .alias("found"))
+        "doc_id", *KINDS, F.filter(F.coalesce("found", F.array().cast(
+            "array<struct<kind:string,start:int,end:int>>")), lambda o: F.size(_touching(o)) == 0).alias("found"))
 
 
 def span_list(with_found: bool) -> Column:

@@ -71,6 +71,24 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert not found[51]
 
 
+def test_contexts_reveal_whole_identifiers(spark):
+    # Made-up numbers and addresses, each kind behind a word of its own.
+    rows = [(i, f"{prose(i, 20)} hotline +49 30 {1000000 + i} the Email: p{i}@corp.org the") for i in range(40)]
+    texts = {"hotline (023) 555-1234": ["(023) 555-1234"], "hotline 023 - 555 1234. 12 elms": ["023 - 555 1234."],
+             "hotline (023) 5th elm": ["(023)"], "hotline 5678 1.2.3.4": ["5678"], "hotline 1.2.3.4 5678": [],
+             "hotline 023\n555": ["023"], "é😀 email: \n jane.doe(at)corp the elm": ["jane.doe(at)corp"],
+             "oak " * 300 + "email: joe(at)corp email: ann(at)corp": ["joe(at)corp", "ann(at)corp"],
+             "elm " * 127 + "email: joe(at)corp": ["joe(at)corp"], "the joe(at)corp hotline elm email:": [],
+             "email: joe@corp.org": []}
+    rows += [(100 + i, text) for i, text in enumerate(texts)] + [(None, "email: joe(at)corp")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, sorted((m.start, m.end) for m in r.found))
+             for r in personal_data.find_personal_data(docs).collect()]
+    assert len(found) == len(rows) and [f for i, f in found if i is None] == [[(7, 18)]] * 2
+    got = {text: [text[a:b] for a, b in dict(found)[100 + i]] for i, text in enumerate(texts)}
+    assert got == texts
+
+
 def test_sources_repeat_up_to_the_limit(spark, odd_docs, no_docs):
     sizes = {"big": 400, "mid": 100, "tiny": 25, None: 50}
     rows = [(k * 1000 + i, prose(k * 1000 + i, 40), s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)]
