@@ -42,8 +42,7 @@ WORD_START, BLANKS = r"(?<=\s)(?=\S)", " \t\n\x0b\f\r"
 ROUNDS = 3
 MIN_FOLLOWERS = 5
 MIN_CONFIDENCE = 0.7
-# Characters looked at for the word in front, and lengths summed at once.
-BEFORE = 40
+# Lengths summed at once.
 BLOCK = 128
 
 
@@ -56,13 +55,19 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
 
 
+def _context(gap: Column) -> Column:
+    """The last word of ``gap`` in lower case, looked for from the end; empty if there is none."""
+    return F.lower(F.regexp_extract(gap, r"(?s)\A.*(?<!\S)(\S++)\s*+\z", 1))
+
+
 def occurrences(text: Column, form: str) -> Column:
-    """Every match of ``form`` as a struct of start, end, text and before.
+    """Every match of ``form`` as a struct of start, end, text and context.
 
+    The context is the last word since the match before, in lower case, or empty.
     The parts between the matches give the positions.  Their lengths are
     summed in blocks, so that texts with very many matches stay cheap.
     """
-    kind = "array<struct<start:int,end:int,text:string,before:string>>"
+    kind = "array<struct<start:int,end:int,text:string,context:string>>"
 
     def placed(found: Column) -> Column:
         parts = let(F.split(text, form, -1), lambda gaps: F.struct(
@@ -76,7 +81,7 @@ def occurrences(text: Column, form: str) -> Column:
             _total(F.slice(p["blocks"], 1, F.floor(i / BLOCK).cast("int")))
             + _total(F.slice(p["sizes"], i - i % BLOCK + 1, i % BLOCK)) + F.length(p["gaps"][i]),
             lambda start: F.struct(start.alias("start"), (start + F.length(m)).alias("end"),
-                                   m.alias("text"), F.right(p["gaps"][i], F.lit(BEFORE)).alias("before")))))
+                                   m.alias("text"), _context(p["gaps"][i]).alias("context")))))
 
     return let(F.regexp_extract_all(text, F.lit(form), F.lit(0)), lambda found: F.when(
         F.size(found) > 0, placed(found)).otherwise(F.array().cast(kind)))
@@ -127,7 +132,7 @@ def _before_matches(o: Column) -> Column:
     text = F.when(first.isNull(), o["text"]).otherwise(
         F.regexp_extract(F.left(o["text"], first - o["start"]), r"(?s)^(.*[^ -]) ", 1))
     return let(text, lambda t: F.struct(o["start"].alias("start"), (o["start"] + F.length(t)).alias("end"),
-                                        t.alias("text"), o["before"].alias("before")))
+                                        t.alias("text"), o["context"].alias("context")))
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -144,17 +149,12 @@ def mentions(docs: DataFrame) -> DataFrame:
         "others", F.filter(F.transform("others", _before_matches), lambda o: o["text"] != ""))
 
 
-def _context(before: Column) -> Column:
-    """The word in front, in lower case; empty at the start of a text."""
-    return F.lower(F.regexp_extract(before, r"(\S++)\s*+$", 1))
-
-
 def good_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(context, kind) of the contexts in which words with digits are personal data."""
     named = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("list")) for k in KINDS],
                     F.struct(F.lit(None).cast("string").alias("kind"), F.col("others").alias("list")))
     each = found.select(F.inline(named)).select("kind", F.inline("list"))
-    links = stored(each.select(_context(F.col("before")).alias("context"), "kind", F.col("text").alias("name"))
+    links = stored(each.select("context", "kind", F.col("text").alias("name"))
                    .where("context <> ''").groupBy("context", "kind", "name").agg(F.count("*").alias("n")), "links")
     seeds = stored(links.where("kind is not null").groupBy("context", "kind").agg(
         F.sum("n").alias("seen"), F.count("*").alias("names")), "seeds")
@@ -212,7 +212,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     known = mentions(docs)
     contexts = stored(good_contexts(docs, known), "contexts")
-    others = (known.select("row", F.inline("others")).select("row", "start", "end", _context(F.col("before")).alias("context"))
+    others = (known.select("row", F.inline("others"))
               .join(contexts, "context").select("row", "kind", "start", "end"))
     found = (others.unionByName(words_after(docs, contexts.where("kind = 'email'"))).groupBy("row")
              .agg(F.collect_set(F.struct("kind", "start", "end")).alias("found")))

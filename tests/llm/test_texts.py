@@ -89,6 +89,16 @@ def test_contexts_reveal_whole_identifiers(spark):
     assert got == texts
 
 
+def test_contexts_may_be_long_and_far_away(spark):
+    # Made-up numbers behind a long word, and behind many blanks.
+    word = "hot" * 20 + "line"
+    rows = [(i, f"{prose(i, 20)} {word} +49 30 {1000000 + i} fax{' ' * 60}+49 40 {1000000 + i}") for i in range(12)]
+    rows += [(50, f"{word} 555-0199"), (51, f"fax{' ' * 60}555-0199"), (52, f"{word[30:]} 555-0199")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(m.start, m.end) for m in r.found] for r in personal_data.find_personal_data(docs).collect()}
+    assert (found[50], found[51], found[52]) == ([(65, 73)], [(63, 71)], [])
+
+
 def test_sources_repeat_up_to_the_limit(spark, odd_docs, no_docs):
     sizes = {"big": 400, "mid": 100, "tiny": 25, None: 50}
     rows = [(k * 1000 + i, prose(k * 1000 + i, 40), s) for k, (s, n) in enumerate(sizes.items()) for i in range(n)]
