@@ -118,13 +118,17 @@ def confirm(docs: DataFrame, known: DataFrame) -> None:
 def merge(docs: DataFrame, batch: DataFrame, snapshot: Snapshot) -> DataFrame:
     """(digest, n, last) of the texts in ``batch`` and the snapshot together.
 
-    ``batch`` holds the new digests, ``docs`` the documents behind both.
+    ``batch`` holds the new digests, ``docs`` the documents behind both.  Groups
+    grow only by what the filters pass and the snapshot confirms.
     """
     new = stored(grouped(batch), "batch")
-    known = stored(screen(new, snapshot).join(snapshot.groups, "digest", "left_semi"), "known")
+    older = snapshot.groups.select("digest", F.col("n").alias("old_n"), F.col("last").alias("old_last"))
+    known = stored(screen(new, snapshot).join(older, "digest"), "known")
     confirm(docs, known)
-    return (new.union(snapshot.groups.select("digest", "n", "last")).groupBy("digest")
-            .agg(F.sum("n").alias("n"), F.max("last").alias("last")))
+    joined = new.join(known, "digest", "left").select(
+        "digest", (F.col("n") + F.coalesce("old_n", F.lit(0))).alias("n"),
+        F.greatest("last", "old_last").alias("last"))
+    return joined.union(snapshot.groups.join(known, "digest", "left_anti").select("digest", "n", "last"))
 
 
 def equal_texts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -44,6 +44,16 @@ def test_one_row_of_equal_texts_stays(odd_docs):
     assert left.columns == odd_docs.columns and left.count() == len(groups)
 
 
+def test_groups_grow_by_what_the_filters_pass(spark):
+    docs = spark.createDataFrame([(1, "elm"), (2, "oak"), (3, "ELM"), (4, "fir"), (5, "elm")], "doc_id long, text string")
+    keys = exact_dedup.stored(exact_dedup.digests(docs), "keys")
+    snapshot = exact_dedup.take_snapshot(keys.where("doc_id < 3"))
+    sizes = lambda s: sorted((r.n, r["last"].doc_id) for r in exact_dedup.merge(
+        docs, keys.where("doc_id >= 3"), s).collect())
+    assert sizes(snapshot) == [(1, 2), (1, 4), (3, 5)]
+    assert sizes(snapshot._replace(filters=snapshot.filters.limit(0))) == [(1, 1), (1, 2), (1, 4), (2, 5)]
+
+
 def _fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
     shingles = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
