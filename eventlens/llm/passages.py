@@ -50,11 +50,17 @@ def encode_passages(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     passage = np.repeat(np.arange(len(sizes)), sizes)
     shares = np.bincount(passage * N_KINDS + kind, minlength=len(sizes) * N_KINDS).reshape(-1, N_KINDS)
     blank = (kind == 4) | (kind == 5)
-    start = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])) if len(data) else np.zeros(0, int)
-    padded = np.concatenate([data, np.zeros(4, np.uint8)])
-    head = sum(padded[start + k].astype(np.uint32) << np.uint32(8 * k) for k in range(4))
-    again = np.concatenate([[False], head[1:] == head[:-1]])[:len(start)]
+    # Words neither run on into the next text nor repeat a word of another one.
+    ends = np.cumsum(lengths)
+    after_blank = np.concatenate([[True], blank])
+    after_blank[ends] = True
+    start = np.flatnonzero(~blank & after_blank[:-1])
     of = passage[start]
+    text = np.repeat(np.arange(len(lengths)), counts)[of]
+    padded = np.concatenate([data, np.zeros(4, np.uint8)])
+    head = sum(np.where(start + k < ends[text], padded[start + k], 0).astype(np.uint32) << np.uint32(8 * k)
+               for k in range(4))
+    again = np.concatenate([[False], (head[1:] == head[:-1]) & (text[1:] == text[:-1])])[:len(start)]
     words = np.bincount(of, minlength=len(sizes))
     repeats = np.bincount(of[again], minlength=len(sizes))
     full = np.maximum(sizes, 1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +54,13 @@ def test_text_counts():
                    "n_lines": 5, "n_distinct_words": 6, "n_capitals": 0, "n_marks": 1}
 
 
+def test_passages_do_not_depend_on_other_texts():
+    texts = ["elm", "elm", "", "oak elm", "elm oak ", "a", "b", None, "é", "oak " * 300 + "elm", "elm"]
+    together = np.concatenate([x for x, _ in passages.encode_texts(pa.array(texts))])
+    alone = np.concatenate([x for t in texts for x, _ in passages.encode_texts(pa.array([t], pa.string()))])
+    assert np.array_equal(together, alone)
+
+
 def test_odd_rows_get_a_score(spark, odd_docs, no_docs):
     n = odd_docs.count()
     labels = spark.createDataFrame([(1, 1, 0), (8, 0, 1), (8, 0, 1), (None, 1, 1), (10, None, None), (7, 1, 0)],
