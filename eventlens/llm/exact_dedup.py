@@ -160,7 +160,7 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``mark_duplicates`` keeps, with all their columns."""
-    _, groups = equal_texts(docs)
-    return keep_one(docs, text_digest("text"), groups.select(
+    keys, groups = equal_texts(docs)
+    return keep_one(docs, text_digest("text"), keys.select(F.col("digest").alias("key"), "doc_id"), groups.select(
         F.col("digest").alias("key"), F.col("digest").alias("member_of"),
         F.col("last.doc_id").alias("keep_id")))

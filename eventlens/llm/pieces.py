@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
@@ -200,8 +200,8 @@ def decode_column(ids: Column, model: bytes) -> Column:
     return decode(ids)
 
 
-def with_tokens(docs: DataFrame, model: bytes) -> DataFrame:
-    """(doc_id, ids, decoded) of every document; other columns are ignored.
+def with_tokens(docs: DataFrame, model: bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` with the ids and the decoded text of every document.
 
     Both are made in one pass, so a task needs one Python process and one codec.
     """
@@ -214,4 +214,4 @@ def with_tokens(docs: DataFrame, model: bytes) -> DataFrame:
             decoded = pa.array([codec.decode(array("i", x)) for x in ids], pa.string())
             yield pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "decoded"])
 
-    return docs.select("doc_id", encode_and_decode("text").alias("tokens")).select("doc_id", "tokens.*")
+    return docs.select(*keep, encode_and_decode("text").alias("tokens")).select(*keep, "tokens.*")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import (exact_dedup, language, mixing, passages, personal_data, pieces,
                            quality_rules, simhash, toxicity, url_rules)
-from eventlens.llm.common import fold
-from eventlens.sources.tables import read_table
+from eventlens.llm.common import fold, read_corpus
 
 # One fold of the documents is held out when models learn from labels.
 FOLDS = 5
@@ -34,13 +33,13 @@ def piece_model(spark: SparkSession, folder: str | None = None) -> bytes:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of a document when small sources repeat up to twice as often."""
-    read = mixing.mixed(read_table(spark, data_dir, "documents"), max_repeats=MAX_REPEATS)
+    read = mixing.mixed(read_corpus(spark, data_dir, "documents"), max_repeats=MAX_REPEATS)
     return read.select("row.doc_id", "row.source", "tokens", "pass", "place")
 
 
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    tokens = pieces.with_tokens(read_table(spark, data_dir, "documents"), piece_model(spark))
+    tokens = pieces.with_tokens(read_corpus(spark, data_dir, "documents"), piece_model(spark))
     ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return tokens.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                          F.sha2(ids, 256).alias("ids_sha256"),
@@ -49,22 +48,22 @@ def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays for every group of equal texts."""
-    marked = exact_dedup.mark_duplicates(read_table(spark, data_dir, "documents"))
+    marked = exact_dedup.mark_duplicates(read_corpus(spark, data_dir, "documents"))
     return marked.select("doc_id", "keep_id", F.col("group_size").cast("bigint").alias("group_size"),
                          "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
-    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, NEAR_BITS)
+    found = simhash.near_duplicates(read_corpus(spark, data_dir, "documents"), SHINGLE_WORDS, NEAR_BITS)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                         F.col("first_id").alias("component_id"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the documents that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit(docs, read_table(spark, data_dir, "labels"), fold("doc_id", FOLDS) != 0)
+    docs = read_corpus(spark, data_dir, "documents")
+    model = toxicity.fit(docs, read_corpus(spark, data_dir, "labels"), fold("doc_id", FOLDS) != 0)
     scored = docs.select("doc_id", F.coalesce(fold("doc_id", FOLDS) == 0, F.lit(False)).alias("held_out"),
                          model.score_column(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -72,15 +71,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts and the learned decision list's verdict on every document."""
-    docs = read_table(spark, data_dir, "documents")
-    return quality_rules.judged(docs, quality_rules.fit(docs, read_table(spark, data_dir, "labels")))
+    docs = read_corpus(spark, data_dir, "documents")
+    return quality_rules.judged(docs, quality_rules.fit(docs, read_corpus(spark, data_dir, "labels")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learnt from the documents that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir, "documents")
     rest = fold("doc_id", QUALITY_FOLDS)
-    model = passages.fit(docs, read_table(spark, data_dir, "labels"), rest != 1)
+    model = passages.fit(docs, read_corpus(spark, data_dir, "labels"), rest != 1)
     scored = docs.select("doc_id", F.coalesce(rest == 1, F.lit(False)).alias("held_out"),
                          model.score_column(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -88,7 +87,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learnt from the documents that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir, "documents")
     rest = fold("doc_id", FOLDS)
     found = docs.select("doc_id", F.coalesce(rest == 0, F.lit(False)).alias("held_out"),
                         language.fit(docs, rest != 0).predict_column(F.col("text")).alias("found"))
@@ -97,12 +96,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
-    return url_rules.judged(read_table(spark, data_dir, "pages"), URL_RULES)
+    return url_rules.judged(read_corpus(spark, data_dir, "pages"), URL_RULES)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
-    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    found = personal_data.find_personal_data(read_corpus(spark, data_dir, "documents"))
     return found.select(
         "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(personal_data.span_list(with_found=False), 256).alias("base_sha256"),

@@ -221,6 +221,6 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int, radius: int
     sizes = prints.groupBy("print").agg(F.count("*").alias("n")).join(groups, "print")
     several = stored(sizes.groupBy("component").agg(F.sum("n").alias("n")).where("n > 1"), "several")
     grouped = groups.join(several, "component", "left_semi")
-    return keep_one(docs, key, stored(prints.join(grouped, "print").select(
+    return keep_one(docs, key, prints.select("key", "doc_id"), stored(prints.join(grouped, "print").select(
         "key", F.col("component").alias("member_of"), F.col("first_id").alias("keep_id")).distinct(),
         "members"))
