@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (exact_dedup, language, mixing, passages, personal_data, pieces,
+from eventlens.llm import (exact_dedup, language, leaks, mixing, passages, personal_data, pieces,
                            quality_rules, simhash, toxicity, url_rules)
 from eventlens.llm.common import fold, read_corpus
 
@@ -16,6 +16,7 @@ FOLDS = 5
 QUALITY_FOLDS = 3
 MAX_REPEATS = 2.0
 SHINGLE_WORDS, NEAR_BITS = 4, 4
+LEAK_WORDS = 10
 URL_RULES = [
     url_rules.Given("allow", "org", "/"),
     url_rules.Given("block", "example.org", "/es/"),
@@ -106,3 +107,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.size(k).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(personal_data.span_list(with_found=False), 256).alias("base_sha256"),
         personal_data.span_list(with_found=True).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in the benchmark too, and the items they belong to."""
+    docs = read_corpus(spark, data_dir, "documents")
+    found = leaks.with_leaks(docs, leaks.leaks(docs, read_corpus(spark, data_dir, "benchmark"), LEAK_WORDS))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
