@@ -33,14 +33,18 @@ def lowered(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def _parted(text: Column) -> Column:
+    return F.coalesce(F.array_remove(F.split(text, f"[{BREAKS}]+"), ""), F.array().cast("array<string>"))
+
+
 def words_of(text: Column) -> Column:
     """The words of ``text`` in order; none for null."""
-    return F.coalesce(F.array_remove(F.split(lowered(text), f"[{BREAKS}]+"), ""), F.array().cast("array<string>"))
+    return _parted(lowered(text))
 
 
 def n_words_of(text: Column) -> Column:
-    """How many words ``words_of`` gives, without making them."""
-    return F.coalesce(F.regexp_count(text, F.lit(f"[^{BREAKS}]+")), F.lit(0)).cast("bigint")
+    """How many words ``words_of`` gives."""
+    return F.size(_parted(text)).cast("bigint")
 
 
 def _positions(df: DataFrame, n_words: int) -> DataFrame:
