@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (exact_dedup, language, leaks, mixing, passages, personal_data, pieces,
+from eventlens.llm import (alignment, exact_dedup, language, leaks, mixing, passages, personal_data, pieces,
                            quality_rules, simhash, toxicity, url_rules)
 from eventlens.llm.common import fold, read_corpus
 
@@ -32,6 +32,12 @@ def piece_model(spark: SparkSession, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def byte_model(folder: str | None = None) -> str:
+    """The byte-level BPE model in ``folder``, by default ``TOKENIZER_DIR``, as JSON."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of a document when small sources repeat up to twice as often."""
     read = mixing.mixed(read_corpus(spark, data_dir, "documents"), max_repeats=MAX_REPEATS)
@@ -116,3 +122,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual their links are."""
+    found = alignment.align_column(F.col("text"), byte_model(), piece_model(spark))
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", found.alias("t")).select(
+        "doc_id", F.size("t.a").cast("bigint").alias("n_a"), F.size("t.b").cast("bigint").alias("n_b"),
+        F.col("t.n_groups").cast("bigint").alias("n_groups"), "t.n_shared",
+        F.when(F.col("t.groups") == "", "").otherwise(F.sha2("t.groups", 256)).alias("groups_sha256"), "t.links")
+    return alignment.with_counts(docs)
