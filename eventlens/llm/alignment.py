@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -165,7 +166,7 @@ class Aligner:
 
     def align(self, texts: list[str]) -> pa.StructArray:
         lists = self._encoded(texts)
-        a, b = (np.fromiter((i for ids in x for i in ids), np.int64) for x in lists)
+        a, b = (np.fromiter(chain.from_iterable(x), np.int64) for x in lists)
         starts_a, starts_b = (np.cumsum([0, *map(len, x)]) for x in lists)
         sizes_a, sizes_b = self.sizes_a[a], self.sizes_b[b]
         ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
