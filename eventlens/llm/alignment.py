@@ -14,7 +14,7 @@ whole groups.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -44,29 +44,34 @@ class Tokens(NamedTuple):
     table: list[bytes]
 
 
+# How byte-level models cut a text before they merge bytes.
+BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
 def byte_level_tokens(model: str) -> Tokens:
     """Tokens of a byte-level BPE model, given as the JSON text of its file.
 
     Its entries write printable bytes as themselves and the others, in order,
-    as the characters from U+0100 on.
+    as the characters from U+0100 on.  Ids must follow the order of merging, so
+    that they can serve as ranks.  Special tokens are never used.
     """
-    from tokenizers import Tokenizer
+    import tiktoken
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.encode_special_tokens = True
+    found = json.loads(model)["model"]
+    merges = [found["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in found["merges"]]
+    if merges != sorted(merges):
+        raise ValueError("the model's ids do not follow its merges")
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
-    table = [b""] * tokenizer.get_vocab_size()
-    for entry, i in tokenizer.get_vocab().items():
-        table[i] = bytes(byte_of[c] for c in entry) if byte_of.keys() >= set(entry) else entry.encode()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        found = tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        return [x.ids for x in found]
-
-    return Tokens(encode, table)
+    single = {found["vocab"][c] for c in byte_of}
+    ranks = {bytes(byte_of[c] for c in entry): i for entry, i in found["vocab"].items()
+             if i in single or i >= merges[0] and i <= merges[-1]}
+    encoder = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+    table = [b""] * (max(ranks.values()) + 1)
+    for entry, i in ranks.items():
+        table[i] = entry
+    return Tokens(lambda texts: [encoder.encode_ordinary(" " + t) for t in texts], table)
 
 
 def piece_tokens(model: bytes) -> Tokens:

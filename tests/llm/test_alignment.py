@@ -7,12 +7,23 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens.llm import alignment
 from eventlens.llm.queries import byte_model, piece_model
 
 
+@pytest.fixture(scope="module")
+def models():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_str(byte_model())
+    library.encode_special_tokens = True
+    return alignment.byte_level_tokens(byte_model()), library
+
+
 def _expected(texts):
     """(a, b, groups, links by id pair, pairs within groups) of each text, byte by byte."""
     import sentencepiece
@@ -51,7 +62,8 @@ def test_alignment_equals_a_search_by_bytes(spark, odd_docs, no_docs, monkeypatc
     monkeypatch.setattr(alignment, "CHUNK_CHARS", 300_000)
     monkeypatch.setattr(alignment, "FREQUENT_PAIRS", pairs)
     # Made-up texts: a special token's name, a character that stands for a space, odd characters.
-    extra = ["<|endoftext|> and <s>", "a▁b", "naïve Straße 北京\n\n  x", "\x00� <0x41>"]
+    extra = ["<|endoftext|> and <s>", "a▁b", "naïve Straße 北京\n\n  x", "\x00� <0x41>",
+             "a \xa0 \xa0 \xa0b \xa0\n c\n\n  d\t e \n", "  lead", "trail  "]
     docs = odd_docs.select("doc_id", "text").union(
         spark.createDataFrame([(100 + i, t) for i, t in enumerate(extra)], "doc_id long, text string"))
     texts = [r.text for r in docs.collect()]
@@ -73,6 +85,14 @@ def test_alignment_equals_a_search_by_bytes(spark, odd_docs, no_docs, monkeypatc
         F.col("text"), byte_model(), piece_model(spark))["links"].alias("links"))).count() == 0
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t\xa0'aeinrst.,19"), st.characters(exclude_categories=["Cs", "Cn"])),
+               max_size=60))
+def test_byte_level_ids_equal_the_library(models, text):
+    own, library = models
+    assert own.encode([text]) == [library.encode(" " + text, add_special_tokens=False).ids]
+
+
 def test_products_equal_dense_ones():
     rng = np.random.default_rng(3)
     dense = [rng.random(shape) < 0.3 for shape in ((9, 12), (12, 7))]
