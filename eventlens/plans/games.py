@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import churn, gamelog, kpi, sessions
 from eventlens.session import new_work_dir
+from eventlens.sinks import days
 from eventlens.sinks.files import read_accepted, read_rejected, save_durably, write_quarantined
 from eventlens.sources.tables import read_table
 
 # Parameters of the standard reports.
 REPORT_START = dt.date(2016, 3, 1)
 REPORT_END = dt.date(2016, 3, 31)
+WEEK_START = dt.date(2016, 3, 7)
+WEEK_END = dt.date(2016, 3, 14)
 RANGE_START = dt.datetime(2016, 3, 10)
 RANGE_END = dt.datetime(2016, 3, 12)
 TYPE_RANGE_CODE = "1"
@@ -52,6 +55,13 @@ def game_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_durably(report, new_work_dir(spark, "game_kpi_report"))
 
 
+def weekly_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI report of one week, from events stored by day, of which only the week's are read."""
+    path = new_work_dir(spark, "events_by_day")
+    days.add_rows(game_events(spark, data_dir), path, "line_id")
+    return kpi.daily_kpi_report(days.read_range(spark, path, WEEK_START, WEEK_END), WEEK_START, WEEK_END)
+
+
 def daily_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.daily_new_users(game_events(spark, data_dir))
 
@@ -204,6 +214,9 @@ SELECT days.d AS day,
 FROM (SELECT DISTINCT d FROM sl) days
 """
 
+WEEKLY_KPI_REPORT_SQL = (GAME_KPI_REPORT_SQL.replace("2016-03-01", "2016-03-07")
+                         .replace("2016-03-31", "2016-03-14"))
+
 DISTINCT_PLAYER_DAYS_SQL = GAME_EVENTS_SQL + """
 SELECT DISTINCT account, CAST(event_time AS DATE) AS day FROM ev WHERE code = '2'
 """

@@ -17,6 +17,7 @@ CASES = [
     (games.next_day_retention, games.NEXT_DAY_RETENTION_SQL),
     (games.returning_registrations, games.RETURNING_REGISTRATIONS_SQL),
     (games.game_kpi_report, games.GAME_KPI_REPORT_SQL),
+    (games.weekly_kpi_report, games.WEEKLY_KPI_REPORT_SQL),
     (games.distinct_player_days, games.DISTINCT_PLAYER_DAYS_SQL),
     (games.events_in_time_range, games.EVENTS_IN_TIME_RANGE_SQL),
     (games.events_of_type, games.EVENTS_OF_TYPE_SQL),
