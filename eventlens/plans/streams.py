@@ -9,14 +9,13 @@ folder with more input resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.plans.games import GAME_EVENTS_SQL
-from eventlens.plans.items import (BURST_CODE, BURST_ITEM, ITEM_BURST_ALERTS_ARRIVAL_SQL, MAX_GAP_MS,
-                                   MIN_EVENTS, SLIDE_S, WINDOW_S)
+from eventlens.plans.items import BURST_CODE, BURST_ITEM, MAX_GAP_MS, MIN_EVENTS, SLIDE_S, WINDOW_S
 from eventlens.session import new_work_dir
-from eventlens.sinks.keyvalue import folder_client_factory, read_folder_store
 from eventlens.streaming import chat as chat_streams
 from eventlens.streaming import items as item_streams
 from eventlens.streaming import players
@@ -71,14 +70,14 @@ def item_use_times_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         SLIDE_S, MIN_EVENTS, window_col="append_time", state_partitions=_state_partitions(spark))
 
 
-def item_burst_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(key, seconds) of the live alert store after the whole topic was read."""
+def send_item_burst_alerts(spark: SparkSession, data_dir: str,
+                           client_factory: Callable[[], object]) -> DataFrame:
+    """Keep a live key/value store equal to the current alerts on windows of arrival; return these."""
     out, ckpt = _work(spark, "item_burst_alert_store")
-    item_streams.burst_alerts(
+    return item_streams.burst_alerts(
         replay_table(spark, data_dir, "item_topic"), out, ckpt, BURST_CODE, BURST_ITEM,
         "append_time", WINDOW_S, SLIDE_S, MIN_EVENTS, MAX_GAP_MS,
-        state_partitions=_state_partitions(spark), client_factory=folder_client_factory(f"{out}/live"))
-    return read_folder_store(spark, f"{out}/live").select("key", F.col("value").cast("double").alias("seconds"))
+        state_partitions=_state_partitions(spark), client_factory=client_factory)
 
 
 def online_players_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +109,13 @@ def stream_window_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_streams.window_shares(stream_sliding_word_count(spark, data_dir))
 
 
+def closed_window_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word shares of the windows that the chat has left behind, as a running stream reports them."""
+    out, ckpt = _work(spark, "closed_window_word_share")
+    return chat_streams.closed_window_shares(replay_table(spark, data_dir, "chat_stream"), out, ckpt,
+                                             state_partitions=_state_partitions(spark))
+
+
 def stream_sender_state(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "stream_sender_state")
     return chat_streams.sender_state(replay_table(spark, data_dir, "chat_stream"), out, ckpt,
@@ -157,6 +163,12 @@ SELECT c.*, SUM(n) OVER (PARTITION BY window_start, window_end) AS total,
 FROM c
 """
 
+CLOSED_WINDOW_WORD_SHARE_SQL = f"""
+SELECT * FROM ({STREAM_WINDOW_WORD_SHARE_SQL})
+WHERE window_end <= (SELECT timezone('UTC', MAX(sent_at)) - INTERVAL 10 MINUTE FROM chat_stream
+                     WHERE received_at <= sent_at + INTERVAL 10 MINUTE)
+"""
+
 STREAM_SENDER_STATE_SQL = _CHAT_TOKENS_SQL + """
 SELECT sender, COUNT(*) AS messages, SUM(len(toks)) AS tokens,
        timezone('UTC', MIN(sent_at)) AS first_sent, timezone('UTC', MAX(sent_at)) AS last_sent
@@ -169,11 +181,6 @@ TOPIC_RECORDS_DECODE_SQL = """
 SELECT topic, "partition", "offset", "key", value FROM item_topic WHERE topic = 'gamelog'
 """
 
-ITEM_BURST_ALERT_STORE_SQL = f"""
-SELECT account || '_' || epoch_ms(window_end) AS "key", gap_ms / 1000 AS seconds
-FROM ({ITEM_BURST_ALERTS_ARRIVAL_SQL})
-"""
-
 ONLINE_PLAYERS_SQL = GAME_EVENTS_SQL + """
 SELECT account, event_time AS last_login FROM (
   SELECT *, row_number() OVER (PARTITION BY account ORDER BY event_time DESC, code = '3' DESC) AS r

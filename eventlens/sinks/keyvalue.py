@@ -9,15 +9,10 @@ it was.
 ``KeyValueTable`` keeps the same semantics in files: each batch's pairs are
 stored under the batch id and the store's content is the latest value of
 every key.
-
-``folder_client_factory`` uses a shared folder as the live store, one object
-per key, for sites without a key/value server.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,42 +49,6 @@ def redis_client_factory(host: str = "localhost", port: int = 6379, db: int = 0)
     return make
 
 
-class FolderClient:
-    """A key/value client whose store is a folder with one small JSON file per key.
-
-    ``folder`` may be a path or a URI of any file system that Arrow can open.
-    """
-
-    def __init__(self, folder: str):
-        from pyarrow import fs
-
-        self.fs, self.folder = fs.FileSystem.from_uri(folder)
-        self.fs.create_dir(self.folder)
-
-    def _path(self, key: str) -> str:
-        return f"{self.folder}/{hashlib.sha256(key.encode()).hexdigest()}.json"
-
-    def set(self, key: str, value: str) -> None:
-        with self.fs.open_output_stream(self._path(key)) as out:
-            out.write(json.dumps({"key": key, "value": value}).encode())
-
-    def delete(self, key: str) -> None:
-        try:
-            self.fs.delete_file(self._path(key))
-        except FileNotFoundError:
-            pass
-
-
-def folder_client_factory(folder: str) -> Callable[[], FolderClient]:
-    return lambda: FolderClient(folder)
-
-
-def read_folder_store(spark: SparkSession, folder: str) -> DataFrame:
-    """(key, value) of everything that ``FolderClient`` keeps in ``folder``."""
-    FolderClient(folder)  # an unused store is an empty folder
-    return spark.read.schema("key string, value string").json(folder)
-
-
 class KeyValueTable(BatchFolders):
     """A key/value store kept as files: latest value per key wins, null removes."""
 

@@ -93,6 +93,35 @@ def window_shares(counts: DataFrame) -> DataFrame:
             .withColumn("share", F.col("n") / F.col("total")))
 
 
+def closed_window_shares(messages: DataFrame, out: str, checkpoint: str, size_s: int = 15,
+                         slide_s: int = 10, max_delay: str = "10 minutes",
+                         state_partitions: int | None = None) -> DataFrame:
+    """Each window's word shares, written once, when the window closes.
+
+    Columns and exclusions are those of ``sliding_word_counts`` and
+    ``window_shares``, for streams that must report while they run.  A window
+    closes when a message was sent more than ``max_delay`` after its end; no
+    admitted message can then belong to it, if messages are read in order of
+    arrival.  Words are counted by one aggregation and gathered by a second
+    one for each window, whose state is as large as the window's vocabulary.
+    """
+    admitted = messages.where(
+        F.col("received_at") <= F.col("sent_at") + F.expr(f"INTERVAL {max_delay}"))
+    counts = (admitted.withWatermark("sent_at", max_delay)
+              .select(sliding("sent_at", size_s, slide_s).alias("w"),
+                      F.explode(space_tokens("text")).alias("word"))
+              .groupBy("w", "word").agg(F.count("*").alias("n")))
+    windows = counts.groupBy("w").agg(F.sum("n").alias("total"),
+                                      F.collect_list(F.struct("word", "n")).alias("words"))
+    shares = (windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                             "total", F.inline("words"))
+              .select("window_start", "window_end", "word", "n", "total",
+                      (F.col("n") / F.col("total")).alias("share")))
+    run_available(shares.writeStream.format("parquet").outputMode("append"), checkpoint, out,
+                  state_partitions=state_partitions)
+    return messages.sparkSession.read.schema(f"{SLIDING_COUNT_SCHEMA}, total bigint, share double").parquet(out)
+
+
 def _update_sender(key, batches, state):
     sender, salt = key
     if state.exists:

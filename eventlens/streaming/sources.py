@@ -86,14 +86,21 @@ def decode_records(records: DataFrame) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
-def spool_folder(spark: SparkSession, folder: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def spool_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                 archive: str | None = None) -> DataFrame:
     """Lines of text files dropped into ``folder``: value and source file name.
 
     Each new file is read once; lines end at ``\\n`` only, so other control
     characters stay inside a line, and empty lines are kept.
+
+    With ``archive``, a folder outside ``folder`` on the same file system,
+    files move there once their lines are stored, so the watched folder holds
+    only what is still to be read.  Files are known by their path: a name must
+    not be used again.
     """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     return reader.text(folder).select("value", F.col("_metadata.file_name").alias("file"))

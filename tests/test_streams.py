@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from eventlens.operators import chat, items
 from eventlens.plans import items as item_jobs
 from eventlens.plans import streams
-from eventlens.sinks.keyvalue import folder_client_factory, read_folder_store
 from eventlens.streaming import chat as chat_streams
 from eventlens.streaming import items as item_streams
 from eventlens.streaming import players
@@ -25,7 +24,6 @@ CASES = [
     (streams.item_topic_ingest, item_jobs.ITEM_TOPIC_INGEST_SQL),
     (streams.item_burst_alerts_stream, item_jobs.ITEM_BURST_ALERTS_SQL),
     (streams.item_burst_alerts_arrival_windows, item_jobs.ITEM_BURST_ALERTS_ARRIVAL_SQL),
-    (streams.item_burst_alert_store, streams.ITEM_BURST_ALERT_STORE_SQL),
     (streams.online_players_stream, streams.ONLINE_PLAYERS_SQL),
     (streams.item_use_times_stream, item_jobs.ITEM_USE_TIMES_ARRIVAL_SQL),
     (streams.topic_records_decode, streams.TOPIC_RECORDS_DECODE_SQL),
@@ -106,14 +104,7 @@ def _online_players(src, out, checkpoint):
     return players.online_players(src.sparkSession, out)
 
 
-def _live_store(src, out, checkpoint):
-    item_streams.burst_alerts(src, out, checkpoint, "10", "赤霄古剑", "append_time",
-                              client_factory=folder_client_factory(f"{out}/live"))
-    return read_folder_store(src.sparkSession, f"{out}/live").selectExpr("key", "double(value) AS seconds")
-
-
 ITEM_JOBS = {
-    "live_store": (_live_store, streams.ITEM_BURST_ALERT_STORE_SQL),
     "ingest": (lambda src, out, ck: item_streams.ingest(src, out, ck), item_jobs.ITEM_TOPIC_INGEST_SQL),
     "event_alerts": (lambda src, out, ck: item_streams.burst_alerts(src, out, ck, "10", "赤霄古剑"),
                      item_jobs.ITEM_BURST_ALERTS_SQL),
