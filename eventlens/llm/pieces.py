@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words and token pairs remembered per task; longer words are not remembered.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 100_000
 CACHE_CHARS = 48
 
 

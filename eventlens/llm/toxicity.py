@@ -27,7 +27,7 @@ BITS = 20
 TRAINING_ROWS = 6_000
 # Lengths of word beginnings that are features of their own.
 BEGINNINGS = (5, 7)
-CACHE_ENTRIES = 200_000
+CACHE_ENTRIES = 100_000
 
 
 class WordHashes(dict):
