@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from eventlens.functions.tokens import space_tokens, token_count
 from eventlens.operators.items import sliding
-from eventlens.streaming.sinks import BatchFolders, read_latest, run_available, sum_partials
+from eventlens.streaming.sinks import ROCKSDB, BatchFolders, read_latest, run_available, sum_partials
 
 BATCH_COUNT_SCHEMA = "batch_start timestamp, word string, n bigint"
 RUNNING_COUNT_SCHEMA = "word string, n bigint"
 SLIDING_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
-SENDER_SCHEMA = ("sender string, salt int, messages bigint, tokens bigint, first_us bigint, "
-                 "last_us bigint")
-# Slices each sender's state is split into, so one busy sender spreads over
-# several tasks; the slices are merged when the state table is read.
-SENDER_SALTS = 4
+TOTALS_SCHEMA = "since bigint, messages bigint, tokens bigint, first_us bigint, last_us bigint"
+SENDER_SCHEMA = f"sender string, {TOTALS_SCHEMA}"
 
 
 def batch_word_counts(messages: DataFrame, out: str, checkpoint: str, batch_s: int = 5,
@@ -122,45 +121,83 @@ def closed_window_shares(messages: DataFrame, out: str, checkpoint: str, size_s:
     return messages.sparkSession.read.schema(f"{SLIDING_COUNT_SCHEMA}, total bigint, share double").parquet(out)
 
 
-def _update_sender(key, batches, state):
-    sender, salt = key
-    if state.exists:
-        messages, tokens, first_us, last_us = state.get
-    else:
-        messages, tokens, first_us, last_us = 0, 0, None, None
-    for pdf in batches:
-        messages += len(pdf)
-        tokens += int(pdf["tokens"].sum())
-        lo, hi = int(pdf["sent_us"].min()), int(pdf["sent_us"].max())
-        first_us = lo if first_us is None else min(first_us, lo)
-        last_us = hi if last_us is None else max(last_us, hi)
-    state.update((messages, tokens, first_us, last_us))
-    yield pd.DataFrame({"sender": [sender], "salt": [salt], "messages": [messages],
-                        "tokens": [tokens], "first_us": [first_us], "last_us": [last_us]})
-
-
-def sender_state(messages: DataFrame, out: str, checkpoint: str,
-                 salts: int = SENDER_SALTS, state_partitions: int | None = None) -> DataFrame:
+def combined_senders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each sender of a task: messages, tokens, first and last time."""
+
+    def grouped(table: pa.Table) -> pa.Table:
+        return table.group_by("sender").aggregate(
+            [("messages", "sum"), ("tokens", "sum"), ("first_us", "min"), ("last_us", "max")]).rename_columns(
+            ["sender", "messages", "tokens", "first_us", "last_us"])
+
+    parts = [grouped(pa.Table.from_batches([batch])) for batch in batches]
+    if parts:
+        yield from grouped(pa.concat_tables(parts)).to_batches()
+
+
+class SenderTotals(StatefulProcessor):
+    """Adds each sender's new rows to its totals; forgets senders that stay silent, if asked to.
+
+    A sender that comes back starts new totals, told apart by ``since``.
+    """
+
+    def __init__(self, forget_ms: int | None):
+        self.forget_ms = forget_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.totals = handle.getValueState("totals", TOTALS_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        rows = list(rows)
+        if self.totals.exists():
+            since, messages, tokens, first_us, last_us = self.totals.get()
+        else:
+            since, messages, tokens = max(r.last_us for r in rows), 0, 0
+            first_us = last_us = rows[0].last_us
+        messages += sum(r.messages for r in rows)
+        tokens += sum(r.tokens for r in rows)
+        first_us = min(first_us, *(r.first_us for r in rows))
+        last_us = max(last_us, *(r.last_us for r in rows))
+        self.totals.update((since, messages, tokens, first_us, last_us))
+        if self.forget_ms is not None:
+            for timer in list(self.handle.listTimers()):
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(last_us // 1000 + self.forget_ms)
+        yield Row(sender=key[0], since=since, messages=messages, tokens=tokens, first_us=first_us,
+                  last_us=last_us)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.totals.clear()
+        return iter(())
+
+
+def sender_state(messages: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None,
+                 forget_after_s: int | None = None) -> DataFrame:
     """(sender, messages, tokens, first_sent, last_sent) kept as custom state.
 
-    Each sender's state is updated from its new rows and its old state by a
-    Python function over Arrow batches; token counts and times are computed
-    in Spark first, so the function only adds and compares numbers.  State
-    never expires.  The state is kept per (sender, slice), the slice taken
-    from the message id, so a sender with a large share of the traffic is
-    spread over ``salts`` tasks; counts add up and times take the least and
-    greatest, so the slices merge exactly when the table is read.
+    Token counts and times are computed in Spark.  Each task then combines its
+    messages into one row for each sender, so however busy a sender is, its
+    state function gets as many rows as there were tasks.  State never expires,
+    unless ``forget_after_s`` is given: then the state of senders who have been
+    silent for that long, by the newest message, is dropped, and messages that
+    come later than that are left out.  What a forgotten sender had sent stays
+    in the result.
     """
-    rows = messages.select("sender", F.pmod(F.xxhash64("msg_id"), F.lit(salts))
-                           .cast("int").alias("salt"),
-                           token_count("text").alias("tokens"),
-                           F.unix_micros("sent_at").alias("sent_us"))
-    updates = rows.groupBy("sender", "salt").applyInPandasWithState(
-        _update_sender, SENDER_SCHEMA, "messages bigint, tokens bigint, first_us bigint, "
-        "last_us bigint", "update", GroupStateTimeout.NoTimeout)
+    sent_us = F.unix_micros("sent_at")
+    rows = messages.select("sender", F.lit(1).cast("bigint").alias("messages"),
+                           token_count("text").cast("bigint").alias("tokens"),
+                           sent_us.alias("first_us"), sent_us.alias("last_us"))
+    combined = rows.mapInArrow(combined_senders, rows.schema)
+    if forget_after_s is not None:
+        combined = (combined.withColumn("last_sent", F.timestamp_micros("last_us"))
+                    .withWatermark("last_sent", f"{forget_after_s} seconds"))
+    updates = combined.groupBy("sender").transformWithState(
+        SenderTotals(None if forget_after_s is None else forget_after_s * 1000), SENDER_SCHEMA, "update",
+        "None" if forget_after_s is None else "EventTime")
     run_available(updates.writeStream.outputMode("update").foreachBatch(
-        BatchFolders(out, keys=["sender", "salt"])), checkpoint, state_partitions=state_partitions)
-    latest = read_latest(messages.sparkSession, out, ["sender", "salt"], SENDER_SCHEMA)
+        BatchFolders(out, keys=["sender", "since"])), checkpoint, state_partitions=state_partitions,
+        state_store=ROCKSDB)
+    latest = read_latest(messages.sparkSession, out, ["sender", "since"], SENDER_SCHEMA)
     return latest.groupBy("sender").agg(
         F.sum("messages").alias("messages"), F.sum("tokens").alias("tokens"),
         F.timestamp_micros(F.min("first_us")).alias("first_sent"),

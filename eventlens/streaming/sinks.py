@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventlens.sources.tables import finished_outputs, path_exists
 
 BATCH_COLUMN = "batch_id"
+# The state store for operators that keep several state variables or timers.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Batches after which an update-mode table is gathered into its latest rows.
 COMPACT_EVERY = 100
 
@@ -105,45 +107,49 @@ def sum_partials(spark: SparkSession, path: str, keys: Sequence[str], value: str
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
-                 processing_time: str = "5 seconds",
-                 state_partitions: int | None = None) -> StreamingQuery:
+                 processing_time: str = "5 seconds", state_partitions: int | None = None,
+                 state_store: str | None = None) -> StreamingQuery:
     """Start ``writer`` on ``checkpoint`` and return the running query.
 
     It goes on until it is stopped; a later start with the same checkpoint
     resumes there.  ``state_partitions`` sets the number of state partitions
-    of a query's first run; a checkpoint keeps that number for good.
+    and ``state_store`` the provider class of a query's first run; a checkpoint
+    keeps both for good.
     """
-    return _start(writer.trigger(processingTime=processing_time), checkpoint, path, state_partitions)
+    return _start(writer.trigger(processingTime=processing_time), checkpoint, path, state_partitions,
+                  state_store)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, path: str | None,
-           state_partitions: int | None) -> StreamingQuery:
-    # A query copies the session's settings when it starts, so the number of
-    # partitions is set for that moment only.
+def _start(writer: DataStreamWriter, checkpoint: str, path: str | None, state_partitions: int | None,
+           state_store: str | None) -> StreamingQuery:
+    # A query copies the session's settings when it starts, so they are changed for that moment only.
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    wanted = {"spark.sql.shuffle.partitions": state_partitions,
+              "spark.sql.streaming.stateStore.providerClass": state_store}
+    previous = {key: spark.conf.get(key) for key, value in wanted.items() if value}
     try:
+        for key in previous:
+            spark.conf.set(key, str(wanted[key]))
         return writer.option("checkpointLocation", checkpoint).start(path)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
-                  processing_time: str | None = None,
-                  state_partitions: int | None = None) -> StreamingQuery:
+                  processing_time: str | None = None, state_partitions: int | None = None,
+                  state_store: str | None = None) -> StreamingQuery:
     """Process all data available now and end; see ``start_stream``.
 
     With ``processing_time`` the query runs on that trigger and is stopped
     once everything available has been processed.
     """
     if processing_time:
-        query = start_stream(writer, checkpoint, path, processing_time, state_partitions)
+        query = start_stream(writer, checkpoint, path, processing_time, state_partitions, state_store)
         query.processAllAvailable()
         query.stop()
     else:
-        query = _start(writer.trigger(availableNow=True), checkpoint, path, state_partitions)
+        query = _start(writer.trigger(availableNow=True), checkpoint, path, state_partitions, state_store)
         query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -105,3 +105,26 @@ def test_windows_are_reported_once_as_they_close(spark, sf001, tmp_path):
         seen.append(shares.count())
     assert 0 < seen[0] < seen[1] < seen[2]
     assert_same_rows(shares, duck(sf001), streams.CLOSED_WINDOW_WORD_SHARE_SQL)
+
+
+def test_silent_senders_are_forgotten_but_stay_in_the_result(spark, tmp_path):
+    # Made-up messages, one file a trigger: "ann" falls silent, comes back and sends once more.
+    files = [[("ann", 0), ("ann", 5), ("bob", 5)], [("bob", 500)], [("bob", 1000)], [("ann", 1010)], [("ann", 1020)]]
+    schema = "msg_id long, sender string, sent_at timestamp, text string"
+    for k, rows in enumerate(files):
+        made = [(10 * k + i, s, dt.datetime.fromtimestamp(1_457_000_000 + t, dt.timezone.utc), "a b")
+                for i, (s, t) in enumerate(rows)]
+        (part,) = glob.glob(f"{_written(spark, made, schema, tmp_path / str(k))}/part-*.parquet")
+        (tmp_path / "watched").mkdir(exist_ok=True)
+        os.rename(part, tmp_path / "watched" / f"chat-{k}.parquet")
+        source = replay_files(spark, f"{tmp_path}/watched", "chat-*.parquet", schema, max_files_per_trigger=1)
+        totals = chat_streams.sender_state(source, f"{tmp_path}/out", f"{tmp_path}/checkpoint", 2, forget_after_s=60)
+    got = {r.sender: (r.messages, r.tokens, r.last_sent - r.first_sent) for r in totals.collect()}
+    assert got == {"ann": (4, 8, dt.timedelta(seconds=1020)), "bob": (3, 6, dt.timedelta(seconds=995))}
+    stored = spark.read.parquet(f"{tmp_path}/out").where("sender = 'ann'")
+    assert stored.select("since").distinct().count() == 2
+
+
+def _written(spark, rows, schema, folder):
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(folder))
+    return folder
