@@ -74,6 +74,13 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.daily_active_users_approx(game_events(spark, data_dir))
 
 
+def active_players_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active players, from sketches stored by day."""
+    path = new_work_dir(spark, "player_sketches")
+    days.add_summaries(kpi.player_sketches(game_events(spark, data_dir)), path, kpi.merged_sketches)
+    return kpi.rolling_active_players(spark.read.parquet(path))
+
+
 def next_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.next_day_retention(game_events(spark, data_dir))
 

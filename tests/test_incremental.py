@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators import gamelog
+from eventlens.operators import gamelog, kpi
 from eventlens.plans import streams
 from eventlens.sinks import days
 from eventlens.sinks import jdbc as sink
@@ -24,8 +24,9 @@ from tests.test_streams import _split, _waves
 def test_late_rows_rewrite_their_own_day(spark, sf001, scratch):
     path = f"{scratch}/days-{uuid.uuid4().hex}"
     events = gamelog.parse_game_log(spark.read.parquet(f"{sf001}/game_log.parquet"))
-    late = F.col("line_id") % 50 == 0
+    late = F.pmod(F.xxhash64("line_id"), F.lit(5)) == 0
     of_day = F.to_date("event_time") == F.lit(dt.date(2016, 3, 10))
+    assert events.where(late & of_day).count() > 10
     days.add_rows(events.where(~(late & of_day)), path, "line_id")
     files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/day=*/*.parquet")}
     before = files()
@@ -41,6 +42,30 @@ def test_late_rows_rewrite_their_own_day(spark, sf001, scratch):
     assert scan.metrics().apply("numPartitions").value() == 2
 
 
+def _active(events, first, last):
+    """Exact number of players with a registration or login from day ``first`` to ``last``."""
+    return events.where(F.col("code").isin("1", "2") & F.to_date("event_time").between(
+        F.lit(first), F.lit(last))).select("account").distinct().count()
+
+
+def test_rolling_players_come_from_day_sketches(spark, sf001, scratch):
+    path = f"{scratch}/sketches-{uuid.uuid4().hex}"
+    events = gamelog.parse_game_log(spark.read.parquet(f"{sf001}/game_log.parquet")).cache()
+    late = (F.to_date("event_time") == F.lit(dt.date(2016, 3, 10))) & (F.pmod(F.xxhash64("line_id"), F.lit(3)) == 0)
+    add = lambda rows: days.add_summaries(kpi.player_sketches(rows), path, kpi.merged_sketches)
+    files = lambda: {f for f in glob.glob(f"{path}/day=*/*.parquet")}
+    add(events.where(~late))
+    before = files()
+    add(events.where(late))
+    assert {f.split("/")[-2] for f in before ^ files()} == {"day=2016-03-10"}
+    found = {r.day: r for r in kpi.rolling_active_players(spark.read.parquet(path)).collect()}
+    assert len(found) == events.where("code in ('1', '2')").select(F.to_date("event_time")).distinct().count()
+    for day in (dt.date(2016, 3, 2), dt.date(2016, 3, 10), dt.date(2016, 3, 30)):
+        for name, length in (("dau", 1), ("wau", 7), ("mau", 30)):
+            want = _active(events, day - dt.timedelta(length - 1), day)
+            assert found[day][name] == pytest.approx(want, rel=0.05), (day, name)
+
+
 def _rows(spark, n):
     # Made-up players, one without a name.
     return spark.range(n).select(F.col("id"), F.when(F.col("id") != 3, F.concat(F.lit("玩家"), "id")).alias("name"))
