@@ -2,17 +2,18 @@
 
 A fingerprint bit is set when it is set in more than half of the text's
 shingle hashes.  Two fingerprints within ``radius`` bits agree fully in at
-least one of ``radius + 1`` bit blocks, so they are compared block by block:
-sorted by a block's value and then by population count, they are packed into
-tiles, and numpy compares whole tiles with exclusive-or and bit counts.  Tiles
-of the same value are paired, unless their population counts lie further
-apart than the radius.  Every link within the radius is found; a tile reports
+least two of ``radius + 2`` bit blocks, so they are compared for each pair of
+blocks: sorted by the pair's value and then by population count, they are
+packed into tiles, and numpy compares whole tiles with exclusive-or and bit
+counts.  Tiles of the same value are paired, unless their population counts lie
+further apart than the radius.  Every link within the radius is found; a tile reports
 a spanning tree of its links instead of all pairs, which keeps the components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,8 @@ def spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np
     """Links that join what lies within ``radius`` bits of each other in two tiles."""
     near = np.bitwise_count(left[:, None] ^ right[None, :]) <= radius
     i, j = np.nonzero(near)
+    if (left[i] == right[j]).all():
+        return left[:0], left[:0]
     both, at = np.unique(np.concatenate([left, right]), return_inverse=True)
     i, j = at[:len(left)][i], at[len(left):][j]
     i, j = i[i != j], j[i != j]
@@ -100,9 +103,12 @@ def _as_links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 def pack_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tiles of rows sorted by block, value and population count.
 
-    A tile holds at most ``TILE`` fingerprints of one block value.
+    A tile holds at most ``TILE`` fingerprints of one block value.  A fingerprint
+    that is alone with its value is left out, unless the value stands at an end of
+    the partition, where the next partition may have more of it.
     """
     rest = None
+    begun = True  # whether the first value at hand may have begun earlier
     for batch in batches:
         columns = [batch.column(k).to_numpy() for k in range(4)]
         if rest is not None:
@@ -111,15 +117,16 @@ def pack_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(block):
             continue
         new = np.flatnonzero((np.diff(block) != 0) | (np.diff(value) != 0)) + 1
-        starts = np.concatenate([[0], new])
+        starts, ends = np.concatenate([[0], new]), np.append(new, len(block))
+        rest = None
         if len(block) - starts[-1] < TILE:  # the last value may go on in the next batch
             rest = [x[starts[-1]:] for x in columns]
-            ends = starts[1:]
-            starts = starts[:-1]
-        else:
-            rest = None
-            ends = np.append(new, len(block))
-        yield _tiles(block, value, ones, prints, starts, ends)
+            starts, ends = starts[:-1], ends[:-1]
+        several = ends - starts > 1
+        several[:1] |= begun
+        begun = rest is None or (begun and not len(starts))
+        if several.any():
+            yield _tiles(block, value, ones, prints, starts[several], ends[several])
     if rest is not None:
         yield _tiles(*rest, np.array([0]), np.array([len(rest[0])]))
 
@@ -140,12 +147,12 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
 
     ``prints`` has one bigint column ``print``, without repeats.
     """
-    blocks = radius + 1
+    blocks = radius + 2
     edges = [BITS * k // blocks for k in range(blocks + 1)]
-    cut = [F.struct(F.lit(k).alias("block"),
-                    F.shiftrightunsigned("print", low)
-                    .bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("value"))
-           for k, (low, high) in enumerate(zip(edges, edges[1:]))]
+    width = [high - low for low, high in zip(edges, edges[1:])]
+    bits = [F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << w) - 1)) for low, w in zip(edges, width)]
+    cut = [F.struct(F.lit(k).alias("block"), F.shiftleft(bits[i], width[j]).bitwiseOR(bits[j]).alias("value"))
+           for k, (i, j) in enumerate(combinations(range(blocks), 2))]
     keyed = prints.select(F.inline(F.array(*cut)), F.bit_count("print").alias("ones"), "print")
     tiles = stored(keyed.repartitionByRange("block", "value", "ones", "print")
                    .sortWithinPartitions("block", "value", "ones", "print")
