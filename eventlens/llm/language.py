@@ -22,6 +22,8 @@ HIDDEN = 6
 # Windows read at once, and documents used for training.
 BATCH = 4096
 TRAINING_ROWS = 2_000
+# Windows that training takes of one text at most.
+TRAINING_WINDOWS = 64
 UNKNOWN = "und"
 # Padding after a text's end; the byte occurs in no UTF-8 text.
 PAD = 255
@@ -35,6 +37,25 @@ def windows(data: np.ndarray) -> np.ndarray:
     return out.reshape(rows, WINDOW)
 
 
+def drawn_windows(text: Column) -> Column:
+    """The bytes of ``TRAINING_WINDOWS`` windows of each text, drawn at random; a shorter text whole."""
+
+    @F.arrow_udf("binary")
+    def draw(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            out = []
+            for one in texts:
+                data = memoryview(one.as_buffer() or b"")
+                rows = -(-len(data) // WINDOW)
+                if rows > TRAINING_WINDOWS:
+                    picks = np.random.default_rng(len(data)).choice(rows, TRAINING_WINDOWS, replace=False)
+                    data = b"".join(data[k * WINDOW:(k + 1) * WINDOW] for k in sorted(picks.tolist()))
+                out.append(bytes(data))
+            yield pa.array(out, pa.binary())
+
+    return draw(text)
+
+
 def _gate(x: np.ndarray) -> np.ndarray:
     """The hard sigmoid of ``x``, in place: a quarter of ``x`` plus a half, within 0 and 1."""
     x *= 0.25
@@ -182,9 +203,12 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, learn: Column, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on the ``lang`` of at most ``rows`` documents that ``learn`` admits."""
+    """Train on the ``lang`` of at most ``rows`` documents that ``learn`` admits.
+
+    The driver gets at most ``TRAINING_WINDOWS`` windows of each, however long the texts are.
+    """
     sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", learn, rows,
-                             F.encode("text", "UTF-8")).toArrow()
+                             drawn_windows(F.col("text"))).toArrow()
     named = sample["label"].to_pylist()
     languages = sorted(set(named))
     labels = np.array([languages.index(x) for x in named], int)

@@ -76,3 +76,32 @@ def test_odd_rows_get_a_score(spark, odd_docs, no_docs):
     names = {r.doc_id: r.f.lang for r in found.collect()}
     assert names[1] == "en" and names[3] == names[4] == names[5] == "und"
     assert no_docs.select(language.fit(no_docs, learn).predict_column(F.col("text")).alias("f")).count() == 0
+
+
+def test_training_takes_few_windows_of_a_long_text(spark):
+    texts = [None, "", "ab é", "x" * 4096, "0123456789abcdef" * 4 * 5000 + "end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    drawn = {r.n: bytes(r.d) for r in rows.select("n", language.drawn_windows(F.col("text")).alias("d")).collect()}
+    assert [drawn[k] for k in range(4)] == [(t or "").encode() for t in texts[:4]]
+    assert len(drawn[4]) in (4096, 4096 - 61) and drawn[4].startswith(b"0123456789abcdef" * 4 * 63)
+
+
+def test_language_gradients_equal_finite_differences():
+    rng = np.random.default_rng(3)
+    steps = rng.integers(0, 5, (6, 4)).astype(np.uint8)
+    weight = rng.normal(size=(6, 4, language.HIDDEN))
+    one = language.Direction(rng)
+    for name in ("table", "gates", "new"):
+        setattr(one, name, getattr(one, name) * 0.5)
+    trace: list = []
+    one.read(steps, trace)
+    found = one.back(steps, trace, weight.astype(np.float32))
+    for name, gradient in zip(("table", "gates", "new"), found):
+        values = getattr(one, name)
+        for at in [(0, 0), (1, 3), (4, 5), (2, values.shape[1] - 1)]:
+            kept, loss = values[at], []
+            for step in (0.01, -0.01):
+                values[at] = kept + step
+                loss.append(float((one.read(steps) * weight).sum()))
+            values[at] = kept
+            assert gradient[at] == pytest.approx((loss[0] - loss[1]) / 0.02, abs=0.02), (name, at)
