@@ -13,6 +13,7 @@ default zone is.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -51,6 +52,13 @@ def finished_outputs(spark: SparkSession, path: str) -> list[str]:
     return [folder.getName() for folder in found if fs.exists(done(folder, "_SUCCESS"))]
 
 
+def files_digest(table: DataFrame) -> str:
+    """A digest of the files behind ``table``, which changes when one is added, removed or rewritten."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("*")).alias("digest")).first()
+    return f"{found.n}-{(found.digest or 0) % 2**64:016x}"
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, asked of its own file system."""
     fs, hpath = _hadoop_path(spark, path)
