@@ -141,23 +141,22 @@ def window_use_times(records: DataFrame, out: str, checkpoint: str, code: str, i
                      state_partitions: int | None = None) -> DataFrame:
     """Each player's use times of ``item`` per sliding window, from the stream.
 
-    The batch operator's grouping runs as a streaming aggregation in update
-    mode; the stored table keeps the latest list of every (window, account),
-    and groups under ``min_events`` are left out when it is read.
+    Every batch stores its own new times only, one list for each window and
+    player that it touches, so a busy player's earlier times are never written
+    again and no list is held as state.  Reading joins a window's lists; groups
+    under ``min_events`` are then left out.
     """
-    uses = watched_uses(records, code, item, horizon)
-    grouped = (uses.groupBy(items.sliding(window_col, size_s, slide_s).alias("w"), "account")
-               .agg(F.count("*").alias("n"),
-                    F.sort_array(F.collect_list("event_time")).alias("times"))
-               .select(F.col("w.start").alias("window_start"),
-                       F.col("w.end").alias("window_end"), "account", "n", "times"))
-    keys = ["window_start", "account"]
-    run_available(grouped.writeStream.outputMode("update").foreachBatch(BatchFolders(out, keys=keys)),
-                  checkpoint, state_partitions=state_partitions)
-    latest = read_latest(records.sparkSession, out, keys,
-                         "window_start timestamp, window_end timestamp, account string, "
-                         "n bigint, times array<timestamp>")
-    return latest.where(F.col("n") >= min_events).drop("n")
+    uses = watched_uses(records, code, item, horizon).select(
+        items.sliding(window_col, size_s, slide_s).alias("w"), "account", "event_time")
+    keys = ["window_start", "window_end", "account"]
+    store = BatchFolders(out, lambda batch: batch.groupBy(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "account").agg(
+        F.collect_list("event_time").alias("times")))
+    run_available(uses.writeStream.foreachBatch(store), checkpoint, state_partitions=state_partitions)
+    lists = read_batches(records.sparkSession, out, "window_start timestamp, window_end timestamp, "
+                         "account string, times array<timestamp>")
+    gathered = lists.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("times"))).alias("times"))
+    return gathered.where(F.size("times") >= min_events)
 
 
 def alert_store(spark, out: str) -> DataFrame:

@@ -209,6 +209,9 @@ def test_window_use_times_stream_equals_batch(spark, sf001):
         result = item_streams.window_use_times(src, f"{work}/out", f"{work}/ck", "10", "赤霄古剑")
     want = item_jobs.item_window_use_times(spark, sf001)
     assert rows_of_spark(result) == rows_of_spark(want)
+    # Every use was written once for each of its windows, however many batches its player had.
+    uses = item_jobs.burst_item_uses(spark, sf001).select(items.sliding("event_time", 15, 10), "account")
+    assert spark.read.parquet(f"{work}/out").select(F.explode("times")).count() == uses.count()
 
 
 def test_empty_capture_gives_empty_results(spark, sf001):
