@@ -84,6 +84,21 @@ def test_a_load_is_added_once(spark):
     assert len(table()) == 80
 
 
+def test_rows_replace_those_of_the_same_key(spark):
+    # Made-up players; two names differ in a final blank alone.
+    url = jdbc.embedded_derby_url(f"merged_{uuid.uuid4().hex}")
+    table = lambda: rows_of_spark(jdbc.read_table(spark, url, "PLAYERS", jdbc.DERBY_PROPERTIES))
+    rows = lambda *given: spark.createDataFrame(given, "name string, guild string, level long")
+    load = lambda df: sink.load_once(df, url, "PLAYERS", jdbc.DERBY_PROPERTIES, keys=["name"])
+    load(rows(("a", "x", 1), ("a ", None, 2), ("b", "y", 3)))
+    load(rows(("a", None, 4), ("c", "z", 5)))
+    want = [("a", None, 4), ("a ", None, 2), ("b", "y", 3), ("c", "z", 5)]
+    assert sorted(table()) == want
+    with pytest.raises(Exception):  # a key beyond the limit fails the load and changes nothing
+        load(rows(("a", "new", 9), ("k" * (sink.KEY_LENGTH + 1), None, 1)))
+    assert sorted(table()) == want
+
+
 def test_rows_sent_twice_are_moved_once(spark):
     url = jdbc.embedded_derby_url(f"staged_{uuid.uuid4().hex}")
     df = _rows(spark, 40).withColumn(sink.ROW, F.col("id"))
