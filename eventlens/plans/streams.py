@@ -9,6 +9,7 @@ folder with more input resumes where it stopped.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from eventlens.streaming.sinks import run_available
 from eventlens.streaming.sources import replay_table
 
 TOPICS = ["gamelog"]
+COMEBACK_WAIT = dt.timedelta(hours=24)
 
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -88,6 +90,14 @@ def online_players_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.online_players(spark, out)
 
 
+def comeback_reminders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New players to remind, as none of them logged in again within a day."""
+    out, ckpt = _work(spark, "comeback_reminders")
+    run_available(players.player_days(replay_table(spark, data_dir, "game_log"), out), ckpt,
+                  state_partitions=_state_partitions(spark))
+    return players.comeback_reminders(spark, out, COMEBACK_WAIT)
+
+
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "stream_batch_word_count")
     return chat_streams.batch_word_counts(replay_table(spark, data_dir, "chat_stream"), out, ckpt)
@@ -186,3 +196,11 @@ SELECT account, event_time AS last_login FROM (
   SELECT *, row_number() OVER (PARTITION BY account ORDER BY event_time DESC, code = '3' DESC) AS r
   FROM ev WHERE code IN ('1', '2', '3')) WHERE r = 1 AND code <> '3'
 """
+
+COMEBACK_REMINDERS_SQL = GAME_EVENTS_SQL + """
+, r AS (SELECT account, MIN(event_time) AS t FROM ev WHERE code = '1' GROUP BY 1)
+SELECT account, t AS registered_at, t + INTERVAL 24 HOUR AS due_at FROM r
+WHERE t + INTERVAL 24 HOUR <= (SELECT MAX(event_time) FROM ev)
+  AND NOT EXISTS (SELECT 1 FROM ev WHERE ev.code = '2' AND ev.account = r.account AND ev.event_time > r.t
+                    AND ev.event_time < r.t + INTERVAL 24 HOUR)
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -25,6 +26,7 @@ CASES = [
     (streams.item_burst_alerts_stream, item_jobs.ITEM_BURST_ALERTS_SQL),
     (streams.item_burst_alerts_arrival_windows, item_jobs.ITEM_BURST_ALERTS_ARRIVAL_SQL),
     (streams.online_players_stream, streams.ONLINE_PLAYERS_SQL),
+    (streams.comeback_reminders_stream, streams.COMEBACK_REMINDERS_SQL),
     (streams.item_use_times_stream, item_jobs.ITEM_USE_TIMES_ARRIVAL_SQL),
     (streams.topic_records_decode, streams.TOPIC_RECORDS_DECODE_SQL),
     (streams.stream_batch_word_count, streams.STREAM_BATCH_WORD_COUNT_SQL),
@@ -237,6 +239,37 @@ def test_online_players_lose_nothing_out_of_order(spark, sf001, order):
     assert_same_rows(result, duck(sf001), streams.ONLINE_PLAYERS_SQL)
 
 
+def _comeback_reminders(src, out, checkpoint):
+    run_available(players.player_days(src, out), checkpoint)
+    return players.comeback_reminders(src.sparkSession, out, dt.timedelta(days=1))
+
+
+@pytest.mark.parametrize("order", ORDERS)
+def test_comeback_reminders_lose_nothing_out_of_order(spark, sf001, order):
+    result, _ = _in_waves(spark, sf001, "game_log", ORDERS[order]("line_id", ["line"]), _comeback_reminders)
+    assert_same_rows(result, duck(sf001), streams.COMEBACK_REMINDERS_SQL)
+
+
+def test_players_fall_due_through_the_lines_of_others(spark):
+    # Made-up game log lines, one wave after another.
+    watched = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    line = lambda code, day, time, account: (0, f"{code}|2016年03月{day:02d}日,x,{time}|ip|{account}")
+    waves = [
+        ([line(1, 5, "10:00:00", "a"), line(2, 5, "10:00:00", "a"), line(1, 5, "09:00:00", "b")], []),
+        ([line(9, 6, "09:59:59", "c")], ["b"]),
+        ([line(9, 6, "10:00:00", "c"), line(2, 6, "10:00:00", "a")], ["a", "b"]),  # a's login came too late
+        ([line(2, 6, "08:59:59", "b")], ["a"]),                                      # a late line of b's login
+        ([line(1, 5, "08:00:00", "b")], ["a", "b"]),                                 # b had registered earlier
+    ]
+    for n, (rows, want) in enumerate(waves):
+        df = spark.createDataFrame(rows, "line_id long, line string")
+        df.toPandas().to_parquet(f"{watched}/log-{n}.parquet", index=False)
+        src = replay_files(spark, watched, "log-*.parquet", df.schema)
+        got = _comeback_reminders(src, f"{work}/out", f"{work}/ck")
+        assert sorted(r.account for r in got.collect()) == want, n
+
+
 def test_compaction_keeps_the_latest_rows(spark, scratch):
     out = f"{scratch}/compacted"
     store = BatchFolders(out, keys=["k"], compact_every=2)
