@@ -48,8 +48,7 @@ def number_in_order(df: DataFrame, order: Sequence[Column],
     count per partition passes through the driver.
     """
     spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_id", F.monotonically_increasing_id()))
     shared_root(spark)
