@@ -14,17 +14,20 @@ from eventlens.operators.gamelog import LOGIN, LOGOUT, REGISTER
 from eventlens.operators.geo import lookup_ranges
 
 
-def takeover_alerts(events: DataFrame, rules: DataFrame, max_gap: dt.timedelta) -> DataFrame:
-    """Successive logins of an account from two provinces, at most ``max_gap`` apart.
+def placed_logins(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """(account, event_time, province) of the logins from addresses with a province, each once."""
+    logins = events.where(F.col("code") == LOGIN).select("account", "event_time", ipv4_number("ip").alias("ip_num"))
+    return (lookup_ranges(logins, rules).where("province is not null")
+            .select("account", "event_time", "province").distinct())
+
 
-    (account, from_time, from_province, to_time, to_province).  Logins from
-    addresses without a province are left out; those of equal time are ordered
-    by province, and repeated ones count once.
+def takeover_alerts(logins: DataFrame, max_gap: dt.timedelta) -> DataFrame:
+    """Successive ``placed_logins`` of an account from two provinces, at most ``max_gap`` apart.
+
+    (account, from_time, from_province, to_time, to_province).  Logins of equal
+    time are ordered by province.
     """
-    logins = events.where(F.col("code") == LOGIN).select("account", "event_time", ipv4_number("ip").alias("ip_num"))
-    placed = (lookup_ranges(logins, rules).where("province is not null")
-              .select("account", "event_time", "province").distinct())
-    pairs = with_following(placed, ["account"], ["province"], ["event_time", "province"], "hour")
+    pairs = with_following(logins, ["account"], ["province"], ["event_time", "province"], "hour")
     return (pairs.where((F.col("province") != F.col("following.province"))
                         & (F.col("following.event_time") - F.col("event_time") <= F.lit(max_gap)))
             .select("account", F.col("event_time").alias("from_time"), F.col("province").alias("from_province"),

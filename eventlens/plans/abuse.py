@@ -18,7 +18,8 @@ TAKEOVER_GAP = dt.timedelta(hours=1)
 
 def account_takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that log in from two provinces within an hour."""
-    return abuse.takeover_alerts(game_events(spark, data_dir), ip_rules(spark, data_dir), TAKEOVER_GAP)
+    logins = abuse.placed_logins(game_events(spark, data_dir), ip_rules(spark, data_dir))
+    return abuse.takeover_alerts(save_durably(logins, new_work_dir(spark, "placed_logins")), TAKEOVER_GAP)
 
 
 def offline_item_uses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_takeover_pairs(spark):
         ("c", "2", _at(8), south), ("c", "1", _at(8, 1), north),         # registering is no login
         ("c", "2", _at(8, 2), south),
     ], "account string, code string, event_time timestamp, ip string")
-    assert rows_of_spark(abuse.takeover_alerts(events, rules, dt.timedelta(hours=1))) == [
+    assert rows_of_spark(abuse.takeover_alerts(abuse.placed_logins(events, rules), dt.timedelta(hours=1))) == [
         ("a", _at(9, 59), "North", _at(10, 59), "South"), ("b", _at(8), "North", _at(8), "South")]
 
 
