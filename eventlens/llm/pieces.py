@@ -2,15 +2,17 @@
 
 A token sequence is the merge result of its text exactly when every adjacent
 pair of tokens is the merge result of the pair's own text.  The encoder
-therefore walks the text once: an Aho-Corasick automaton lists the pieces that
-start at each character, the longest is tried first, a pair is accepted when
-merging its text again gives the same two tokens, and positions from which no
-continuation worked are marked in a bit field so they are never tried twice.
-Time grows with the text's length, also for texts without any space.
-
-Pieces do not span the start of a word, so texts are cut into words and the
-ids of short words are remembered within a task.  Characters outside the
-vocabulary become their UTF-8 byte pieces.
+therefore walks the text once: an Aho-Corasick automaton finds the longest piece
+where a token begins, shorter ones are tried after it, a pair is accepted when
+merging its text would give the same two tokens, and positions from which no
+continuation worked are remembered so they are never tried twice.  Whether a pair
+is accepted follows from the merges that made its two tokens.  Time grows with the
+text's length, also for texts without any space.
+
+Texts are cut where no piece spans the cut: at the start of words and, if the
+model allows it, between letters and other characters.  The ids of short parts are
+remembered within a task, so a word is encoded once whatever punctuation follows.
+Characters outside the vocabulary become their UTF-8 byte pieces.
 """
 
 from __future__ import annotations
@@ -79,25 +81,40 @@ class PieceCodec:
                 self.ids[text], self.rank[text] = i, sp.get_score(i)
                 self.texts.append(text.encode())
         self.characters = {text for text in self.ids if len(text) == 1}
-        # The longest piece that is a proper prefix of each piece.
-        self.shorter = {text: next((text[:n] for n in range(len(text) - 1, 0, -1)
-                                    if text[:n] in self.ids), "") for text in self.ids}
-        self.automaton = ahocorasick.Automaton()
+        # The longest piece that each beginning of a piece starts with, and the next shorter one of each piece.
+        self.longest: dict[str, str] = {"": ""}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for text in self.ids:
-            self.automaton.add_word(text, (len(text) - 1, text))
+            self.automaton.add_word(text)
+            for n in range(1, len(text) + 1):
+                if (start := text[:n]) not in self.longest:
+                    self.longest[start] = start if start in self.ids else self.longest[start[:-1]]
         self.automaton.make_automaton()
+        self.shorter = {text: self.longest[text[:-1]] for text in self.ids}
+        self.most = max(map(len, self.ids))
         if any(" " in text.lstrip(" ") for text in self.ids):
             raise ValueError("the model has pieces that span words")
-        lines = any("\n" in text and len(text) > 1 for text in self.ids)
-        self.words = re.compile(" +[^ ]*|[^ ]+" if lines else " +[^ \n]*|[^ \n]+|\n").findall
-        self.fitting: dict[tuple[str, str], bool] = {}
+        letters = re.escape("".join(sorted(filter(str.isalpha, self.characters)))) or "a"
+        # The finest of these cuts that no piece spans.
+        cuts = (f" *[{letters}]+| *[^{letters} \n]+| +|\n", " +[^ \n]*|[^ \n]+|\n", " +[^ ]*|[^ ]+")
+        self.words = next(words for words in (re.compile(cut).findall for cut in cuts)
+                          if all(len(words(text)) == 1 for text in self.ids))
+        # When each piece is made: characters are there from the start, then the best scores come first.
+        self.made = {text: float("inf") if len(text) == 1 else rank for text, rank in self.rank.items()}
+        self.halves: dict[str, list[str]] = {}
+        self.following = Remembered(self._following)
         self.word_ids = Remembered(lambda word: array("i", self._encode_word(word)).tobytes())
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by merging: best score first, then leftmost."""
-        parts, rank, none = list(text), self.rank.get, float("-inf")
+    def _halves(self, piece: str) -> list[str]:
+        """The two pieces whose merge gives ``piece``; more if merging never gives it.
+
+        Merging takes the best score first, then the leftmost pair.
+        """
+        if piece in self.halves:
+            return self.halves[piece]
+        parts, rank, none = list(piece), self.rank.get, float("-inf")
         ranks = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
-        while ranks and (best := max(ranks)) > none:
+        while len(parts) > 2 and (best := max(ranks)) > none:
             i = ranks.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
             del ranks[i]
@@ -105,14 +122,44 @@ class PieceCodec:
                 ranks[i - 1] = rank(parts[i - 1] + parts[i], none)
             if i < len(ranks):
                 ranks[i] = rank(parts[i] + parts[i + 1], none)
+        if len(parts) == 2 and min(self.made[x] for x in parts) < self.made[piece]:
+            raise ValueError("the model has a piece with a better score than its parts")
+        self.halves[piece] = parts
         return parts
 
-    def _fits(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the joined text gives the same two pieces again."""
-        if len(self.fitting) >= CACHE_ENTRIES:
-            self.fitting.clear()
-        fits = self.fitting[pair] = self.merged("".join(pair)) == [x for x in pair if x]
-        return fits
+    def _following(self, pair: tuple[str, str]) -> str:
+        """The longest piece that may follow the first one, of the second and the shorter ones it starts with.
+
+        It may if merging the joined text gives the same two pieces again.
+        """
+        last, piece = pair
+        while piece and (len(self._halves(piece)) > 2 or self._crossed(last, piece)):
+            piece = self.shorter[piece]
+        return piece
+
+    def _crossed(self, left: str, right: str) -> bool:
+        """Whether merging would join characters of both pieces.
+
+        The merges beside the border are undone, the last one first.  What then
+        meets at the border would have merged if that had been the better choice.
+        """
+        rank, made, none = self.rank.get, self.made, float("-inf")
+        if not left:
+            return False
+        if left + right in made:
+            return True
+        while True:
+            before, after = made[left], made[right]
+            if before < after:
+                left = self._halves(left)[1]
+                if rank(left + right, none) > before:
+                    return True
+            elif len(right) > 1:
+                right = self._halves(right)[0]
+                if rank(left + right, none) >= after:
+                    return True
+            else:
+                return False
 
     def _encode_word(self, word: str) -> list[int]:
         if self.characters.issuperset(word):
@@ -125,30 +172,27 @@ class PieceCodec:
 
     def _backtrack(self, text: str) -> list[int]:
         """The encoding of a text whose characters are all pieces."""
-        longest = {end - before: piece for end, (before, piece) in self.automaton.iter(text)}
-        shorter, known = self.shorter, self.fitting.get
-        failed = bytearray(len(text) // 8 + 1)
-        tokens = [""]
-        at, piece = 0, longest[0]
+        longest, shorter, following = self.longest, self.shorter, self.following
+        reach, most, size = self.automaton.longest_prefix, self.most, len(text)
+        failed: set[int] = set()
+        last, tokens = "", []
+        at, piece = 0, longest[text[:reach(text[:most])]]
         while True:
-            last = tokens[-1]
-            while piece:
-                end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1:
-                    pair = last, piece
-                    fits = known(pair)
-                    if fits or fits is None and self._fits(pair):
-                        break
-                piece = shorter[piece]
+            piece = following[last, piece]
+            while piece and at + len(piece) in failed:
+                piece = following[last, shorter[piece]]
             if piece:
                 tokens.append(piece)
-                if end == len(text):
-                    return [self.ids[x] for x in tokens[1:]]
-                at, piece = end, longest[end]
+                at += len(piece)
+                if at == size:
+                    return [self.ids[x] for x in tokens]
+                last, rest = piece, text[at:at + most]
+                piece = longest[rest[:reach(rest)]]
             elif at:
-                failed[at >> 3] |= 1 << (at & 7)
+                failed.add(at)
                 at -= len(tokens.pop())
                 piece = shorter[last]
+                last = tokens[-1] if tokens else ""
             else:
                 raise ValueError("the model cannot encode one of its own characters")
 

@@ -32,6 +32,22 @@ def test_tokens_equal_the_library(codec, text):
     assert own.encode(text) == ids and own.decode(ids) == library.decode(ids)
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.integers(0, 31_999), max_size=12))
+def test_joined_pieces_are_merged_as_by_the_library(codec, ids):
+    own, library = codec
+    text = "".join(library.id_to_piece(i) for i in ids if i < library.get_piece_size()).replace("▁", " ")
+    assert own.encode(text) == library.encode(text)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it(codec):
+    own, library = codec
+    own.word_ids.clear()
+    text = "elm elm, elm. elm\nelm!"
+    assert own.encode(text) == library.encode(text)
+    assert set(own.word_ids) == {" elm", "elm", ",", ".", "!", "\n"}
+
+
 def test_every_document_is_encoded_and_decoded(spark, codec, odd_docs, no_docs):
     rows = pieces.with_tokens(odd_docs, piece_model(spark)).collect()
     texts = [r.text or "" for r in odd_docs.collect()]
