op3_personal_data: search only texts that can hold a match

Symptom: finding personal data took 479 CPU seconds per GB over 0.5 GB of documents.
Evidence: one stage took 194 of about 240 CPU seconds. It ran five regular expressions over every text; those for email addresses, IP addresses and words with digits were the slowest per character.
Fix: a text is searched for a kind only if it has an "@", a "+" or a digit, as that kind needs, and the IP pattern begins with the digit itself, so that it gives up at once on other characters. Matches and positions stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 871 -> 438 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 62 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6900 -> 1996 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 12.19 GB, longest task 130 -> 30 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 424 -> 273 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,9 +25,10 @@ from eventlens.llm.common import screened, stored
 KINDS = ("email", "ip", "card", "phone")
 # The forms, written so that a text is read once whatever its length: a match
 # starts where a run of its first characters starts, or where the last ended.
+# IP addresses begin with the digit itself, which rules out most positions at once.
 FORMS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
@@ -60,14 +61,15 @@ def _context(gap: Column) -> Column:
     return F.lower(F.regexp_extract(gap, r"(?s)\A.*(?<!\S)(\S++)\s*+\z", 1))
 
 
-def occurrences(text: Column, form: str) -> Column:
+def occurrences(text: Column, form: str, sign: Column) -> Column:
     """Every match of ``form`` as a struct of start, end, text and context.
 
+    Only texts with ``sign``, a quick test that every text with a match passes, are searched.
     The context is the last word since the match before, in lower case, or empty.
     The parts between the matches give the positions.  Their lengths are
     summed in blocks, so that texts with very many matches stay cheap.
     """
-    kind = "array<struct<start:int,end:int,text:string,context:string>>"
+    none = F.array().cast("array<struct<start:int,end:int,text:string,context:string>>")
 
     def placed(found: Column) -> Column:
         parts = let(F.split(text, form, -1), lambda gaps: F.struct(
@@ -83,8 +85,8 @@ def occurrences(text: Column, form: str) -> Column:
             lambda start: F.struct(start.alias("start"), (start + F.length(m)).alias("end"),
                                    m.alias("text"), _context(p["gaps"][i]).alias("context")))))
 
-    return let(F.regexp_extract_all(text, F.lit(form), F.lit(0)), lambda found: F.when(
-        F.size(found) > 0, placed(found)).otherwise(F.array().cast(kind)))
+    return F.when(sign, let(F.regexp_extract_all(text, F.lit(form), F.lit(0)), lambda found: F.when(
+        F.size(found) > 0, placed(found)).otherwise(none))).otherwise(none)
 
 
 def _digits(text: Column) -> Column:
@@ -141,10 +143,12 @@ def mentions(docs: DataFrame) -> DataFrame:
     ``others`` are candidates with digits, without any match of the four kinds.
     Null texts count as empty; columns besides doc_id and text are ignored.
     """
-    known = _texts(docs).select(
+    text, digits = F.col("text"), F.col("digits")
+    signs = {"email": text.contains("@"), "ip": digits, "card": digits, "phone": text.contains("+")}
+    known = _texts(docs).withColumn("digits", text.rlike("[0-9]")).select(
         "doc_id", _row(),
-        *[F.filter(occurrences(F.col("text"), FORMS[k]), lambda m: valid(k, m["text"])).alias(k)
-          for k in KINDS], occurrences(F.col("text"), WITH_DIGITS).alias("others"))
+        *[F.filter(occurrences(text, FORMS[k], signs[k]), lambda m: valid(k, m["text"])).alias(k)
+          for k in KINDS], occurrences(text, WITH_DIGITS, digits).alias("others"))
     return stored(known, "mentions").withColumn(
         "others", F.filter(F.transform("others", _before_matches), lambda o: o["text"] != ""))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
@@ -77,6 +78,30 @@ def test_spans_follow_the_forms(spark, odd_docs):
     assert all(not found[i][k] for i in (3, 4, 5, 6) for k in personal_data.KINDS)
 
 
+def test_forms_match_at_the_same_places_as_plain_patterns(spark):
+    # Made-up texts of few characters, so that matches start, end and touch in many ways.
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("01.a@+- _", (9, 9, 9, 4, 3, 2, 2, 1, 1), k=40)) for _ in range(600)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.mentions(docs).collect()
+    assert len(found) == len(texts)
+    count = lambda m: len(re.sub("[^0-9]", "", m.group()))
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: all(int(part) < 256 for part in m.group().split("."))),
+             "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= count(m) <= 15)}
+    for kind, (form, valid) in plain.items():
+        spans = {i: [m.span() for m in re.finditer(form, text or "") if valid(m)] for i, text in enumerate(texts)}
+        assert any(spans.values()) and {r.doc_id: [(m.start, m.end) for m in r[kind]] for r in found} == spans
+
+
+def test_only_texts_with_the_sign_are_searched(spark):
+    # Made-up addresses.
+    docs = spark.createDataFrame([("a@b.org",), ("c@d.org",), (None,)], "text string")
+    found = docs.select(personal_data.occurrences(
+        F.col("text"), personal_data.FORMS["email"], F.col("text").startswith("a")).alias("m")).collect()
+    assert [[m.text for m in r.m] for r in found] == [["a@b.org"], [], []]
+
+
 def test_contexts_reveal_unseen_identifiers(spark):
     # Made-up numbers; "hotline" is always followed by one, "the" seldom.
     rows = [(i, f"{prose(i, 20)} the pine hotline +49 30 {1000000 + i} the") for i in range(12)]
