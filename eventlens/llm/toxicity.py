op10_toxicity_scores: split texts and hash words with less work

Symptom: scoring documents for toxicity took 366 CPU seconds per GB over 0.5 GB of documents, 341 of them in Python.
Evidence: for 6,000 texts in one process, finding the words by a pattern took 0.23 ms a text and looking up their hashes 0.42 ms, mostly for words not seen before, of which short ones were hashed three times.
Fix: texts are split at ASCII characters that are no letters, and only pieces with other characters go through the pattern; a short word is hashed once. Slots without a weight are told from a table of flags a quarter the size of the weights'. Features and scores stay the same; the pipeline's toxicity stage uses the same code.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 480 -> 353 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3023 -> 2119 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 65 -> 46 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 254 -> 179 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_digest
 
 from eventlens.llm.common import labelled_sample
 
@@ -28,29 +29,38 @@ TRAINING_ROWS = 6_000
 # Lengths of word beginnings that are features of their own.
 BEGINNINGS = (5, 7)
 CACHE_ENTRIES = 100_000
+LETTERS = re.compile(r"[^\W\d_]+")
+# Turns every ASCII character but letters into a blank, so that most texts fall into words without a pattern.
+ASCII_BREAKS = bytes(c if c > 127 or chr(c).isalpha() else ord(" ") for c in range(256))
 
 
 class WordHashes(dict):
-    """The hashes of each word seen and its beginnings, for a bounded number of words."""
+    """The hashes of each word seen and its beginnings, for a bounded number of words.
 
-    def __missing__(self, word: str) -> bytes:
-        import xxhash
+    Words are looked up in UTF-8.  A piece of text with other characters than
+    letters has the hashes of its words, one after the other, and is not remembered.
+    """
 
+    def __missing__(self, piece: bytes) -> bytes:
+        word = piece.decode()
+        if not piece.isalpha() and (words := LETTERS.findall(word)) != [word]:
+            return b"".join([self[w.encode()] for w in words])
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        forms = [word, *(word[:n] + "-" if len(word) > n else word for n in BEGINNINGS)]
-        value = self[word] = b"".join(xxhash.xxh32_digest(x) for x in forms)
+        whole = xxh32_digest(piece)
+        value = self[piece] = b"".join([whole, *[xxh32_digest(word[:n] + "-") if len(word) > n else whole
+                                                 for n in BEGINNINGS]])
         return value
 
 
 def slots(text: str, hashes: WordHashes) -> np.ndarray:
     """Feature slots of a text, repeats included."""
-    words = re.findall(r"[^\W\d_]+", text.lower())
-    forms = np.frombuffer(b"".join(map(hashes.__getitem__, words)), np.uint32)
+    pieces = text.lower().encode().translate(ASCII_BREAKS).split()
+    forms = np.frombuffer(b"".join(map(hashes.__getitem__, pieces)), np.uint32)
     h = forms[::1 + len(BEGINNINGS)]
     pairs = h[:-1] * np.uint32(0x9E3779B1) ^ h[1:]
     skips = h[:-2] * np.uint32(0x85EBCA77) ^ h[2:] * np.uint32(5)
-    return np.concatenate([forms, pairs, skips]) >> np.uint32(32 - BITS)
+    return (np.concatenate([forms, pairs, skips]) >> np.uint32(32 - BITS)).astype(np.int32)
 
 
 def slots_column(text: Column) -> Column:
@@ -60,8 +70,7 @@ def slots_column(text: Column) -> Column:
     def featurize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for texts in batches:
-            yield pa.array([np.unique(slots(x.as_py() or "", hashes)).astype(np.int32)
-                            for x in texts], pa.list_(pa.int32()))
+            yield pa.array([np.unique(slots(x.as_py() or "", hashes)) for x in texts], pa.list_(pa.int32()))
 
     return featurize(text)
 
@@ -109,13 +118,14 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             hashes = WordHashes()
-            table = np.zeros(1 << BITS, np.float32)
-            table[index] = weight
+            weighted = np.zeros(1 << BITS, bool)
+            weighted[index] = True
             for texts in batches:
                 sums = np.empty(len(texts))
                 for k, x in enumerate(texts):
                     found = slots(x.as_py() or "", hashes)
-                    sums[k] = table[np.unique(found[table[found] != 0])].sum(dtype=float)
+                    known = np.unique(found[weighted.take(found)])
+                    sums[k] = weight[np.searchsorted(index, known)].sum(dtype=float)
                 yield pa.array(1 / (1 + np.exp(-np.clip(sums + bias, -30, 30))))
 
         return score(text)

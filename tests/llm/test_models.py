@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from eventlens.llm import language, passages, quality_rules, queries, toxicity
@@ -30,6 +32,31 @@ def test_toxicity_on_held_out_documents(spark, large):
     assert found[1] > 0.8 and found[0] < 0.01
 
 
+@pytest.mark.parametrize("text", ["", " \n", "elm", "Elm, OAK_oak-2elms\x00\x1cmoss", "“Elm’s” ½²\x85pinecone élan…İstanbul ΟΔΟΣ",
+                                  "中文，榆树。 榆树 elm، ٣٤x😀heathland"])
+def test_toxicity_features_are_those_of_all_words(text):
+    hashes = toxicity.WordHashes()
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    number = lambda word: int.from_bytes(xxhash.xxh32_digest(word), "little")
+    h = [number(w) for w in words]
+    slots = [number(f) for w in words for f in (w, *[w[:n] + "-" if len(w) > n else w for n in (5, 7)])]
+    slots += [a * 0x9E3779B1 % 2**32 ^ b for a, b in zip(h, h[1:])]
+    slots += [a * 0x85EBCA77 % 2**32 ^ b * 5 % 2**32 for a, b in zip(h, h[2:])]
+    assert toxicity.slots(text, hashes).tolist() == [s >> 12 for s in slots]
+    assert set(hashes) == {w.encode() for w in words}
+
+
+def test_toxicity_counts_each_weight_once(spark):
+    # Made-up weights for two words; both forms of a word that has no beginning of its own share its slot.
+    slot = {w: toxicity.slots(w, toxicity.WordHashes())[0] for w in ("elm", "oak")}
+    index, weight = zip(*sorted((slot[w], x) for w, x in {"elm": 2.0, "oak": -0.5}.items()))
+    model = toxicity.ToxicityModel(np.array(index, np.int32), np.array(weight, np.float32), -1.0)
+    sums = {"elm elm": 1.0, "Oak, elm": 0.5, "oak": -1.5, "ash": -1.0, "": -1.0, None: -1.0}
+    rows = spark.createDataFrame([(t, s) for t, s in sums.items()], "text string, sum double")
+    for r in rows.select("sum", model.score_column(F.col("text")).alias("score")).collect():
+        assert r.score == pytest.approx(1 / (1 + np.exp(-r["sum"])))
+
+
 def test_quality_on_held_out_documents(spark, large):
     labels = spark.read.parquet(f"{large}/labels.parquet")
     found = _shares(queries.quality_scores(spark, large), labels, "quality")
