@@ -78,7 +78,7 @@ def sliding_word_counts(messages: DataFrame, out: str, checkpoint: str, size_s:
     run_available(counts.writeStream.outputMode("update").foreachBatch(
         BatchFolders(out, keys=["window_start", "word"])), checkpoint, state_partitions=state_partitions)
     return read_latest(messages.sparkSession, out, ["window_start", "word"],
-                       SLIDING_COUNT_SCHEMA)
+                       SLIDING_COUNT_SCHEMA, once_per_batch=True)
 
 
 def window_shares(counts: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
-                schema: str | None = None, before: int | None = None) -> DataFrame:
+                schema: str | None = None, before: int | None = None,
+                once_per_batch: bool = False) -> DataFrame:
     """The last stored row of every key, as an update-mode result table.
 
     Reading starts from the last completed compaction, if there is one, and
@@ -83,7 +84,9 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
 
     One aggregate per key keeps the row of the greatest batch id; it is
     partial before the shuffle, so a key updated by many batches moves once
-    per task rather than once per batch.
+    per task rather than once per batch.  With ``once_per_batch``, for batches
+    that hold each key once, the rows of a single batch are returned as they
+    are stored, without a shuffle.
     """
     rows = read_batches(spark, path, schema)
     done = [int(name) for name in finished_outputs(spark, _compacted(path))]
@@ -92,6 +95,8 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
         gathered = spark.read.parquet(f"{_compacted(path)}/{last}").withColumn(BATCH_COLUMN, F.lit(last))
         rows = rows.where(F.col(BATCH_COLUMN) > last).unionByName(gathered)
     columns = [c for c in rows.columns if c != BATCH_COLUMN]
+    if once_per_batch and len({file.rpartition("/")[0] for file in rows.inputFiles()}) == 1:
+        return rows.select(*columns)
     values = [c for c in columns if c not in keys]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_last"))

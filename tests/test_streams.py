@@ -285,3 +285,15 @@ def test_compaction_keeps_the_latest_rows(spark, scratch):
     assert rows_of_spark(latest) == want
     read = {f.split("/")[-2] for f in latest.inputFiles() if "_latest" in f}
     assert read == {"3"}
+
+
+def test_the_latest_rows_of_a_single_batch_are_read_without_a_shuffle(spark, scratch):
+    out = f"{scratch}/single"
+    store = BatchFolders(out, keys=["k"])
+    read = lambda: read_latest(spark, out, ["k"], "k string, v int", once_per_batch=True)
+    shuffles = lambda df: "Exchange" in df._jdf.queryExecution().toString()
+    assert read().count() == 0
+    store(spark.createDataFrame([("a", 1), (None, 2), ("c", None)], "k string, v int"), 0)
+    assert {tuple(r) for r in read().collect()} == {("a", 1), (None, 2), ("c", None)} and not shuffles(read())
+    store(spark.createDataFrame([("a", 3), ("c", 4)], "k string, v int"), 1)
+    assert {tuple(r) for r in read().collect()} == {("a", 3), (None, 2), ("c", 4)} and shuffles(read())
